@@ -58,3 +58,15 @@ def literal_value(arg: Column) -> Column:
 
 def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+
+
+def number_text(x: Column) -> Column:
+    """A double as plain decimal text: '358000.0', '2.99558', '0.00001'.
+
+    Up to 5 decimals are kept (answers are rounded to 5 places first) and at
+    least one digit follows the dot; values beyond the decimal range fall back
+    to Spark's own text form.
+    """
+    d = x.try_cast("decimal(38,5)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(d, "0+$", ""), "\\.$", ".0")
+    return F.coalesce(trimmed, x.cast("string"))

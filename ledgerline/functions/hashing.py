@@ -48,14 +48,14 @@ def global_position(
     by = list(by)
     shift = HASH_BITS - bucket_bits
     keyed = df.withColumn("_h", order_hash).withColumn("_b", F.shiftright(F.col("_h"), shift))
-    counts = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     wb = Window.partitionBy(*by).orderBy("_b")
     counts = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        "_off", F.coalesce(F.sum("_bn").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
     if count_col:
-        counts = counts.withColumn(count_col, F.sum("_n").over(Window.partitionBy(*by)))
-    counts = counts.drop("_n")
+        counts = counts.withColumn(count_col, F.sum("_bn").over(Window.partitionBy(*by)))
+    counts = counts.drop("_bn")
     w = Window.partitionBy(*by, "_b").orderBy("_h", tie)
     ranked = keyed.withColumn("_r", F.row_number().over(w))
     return (

@@ -35,6 +35,7 @@ def global_position(
     bucket_bits: int = 10,
     out: str = "pos",
     count_col: str | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row in the order (hash, tie) within ``by``.
 
@@ -43,11 +44,16 @@ def global_position(
     its own window partition and shifted by the row count of all lower buckets.
     The per-bucket count table has at most (groups x buckets) rows, so joining
     it back is cheap, and hash buckets are even, so no task gets a hot key.
-    Optionally ``count_col`` receives the group's total row count.
+    Optionally ``count_col`` receives the group's total row count.  A caller
+    ordering by a plain column instead of a hash passes ``bucket``, any
+    value that grows with that order (for example the column divided by a
+    fixed width), so each bucket is still ranked in its own task.
     """
     by = list(by)
     shift = HASH_BITS - bucket_bits
-    keyed = df.withColumn("_h", order_hash).withColumn("_b", F.shiftright(F.col("_h"), shift))
+    keyed = df.withColumn("_h", order_hash).withColumn(
+        "_b", F.shiftright(F.col("_h"), shift) if bucket is None else bucket.cast("long")
+    )
     counts = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     wb = Window.partitionBy(*by).orderBy("_b")
     counts = counts.withColumn(

@@ -35,13 +35,13 @@ def setting_to_params(learning_rate: float, batch_size: int) -> dict:
     more optimiser steps; the mapping is monotone in both, so the grid's
     ordering of settings is kept.
     """
-    return {"regParam": float(min(1.0, 1e-6 / max(learning_rate, 1e-12))), "maxIter": int(max(10, 320 // batch_size))}
+    return {"regParam": float(min(1.0, 1e-6 / max(learning_rate, 1e-12))), "maxIter": int(max(5, 160 // batch_size))}
 
 
 def classifier(reg: float, max_iter: int, label: str = "label") -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features", labelCol=label, family="multinomial", regParam=reg, elasticNetParam=0.0,
-        maxIter=max_iter, standardization=False,
+        maxIter=max_iter, standardization=False, tol=1e-4,
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.hashing import global_position
+from ledgerline.operators import grid as G
 from ledgerline.operators import metrics as M
 from ledgerline.operators import models as ML
 from ledgerline.operators.datasets import STANCE_SEEDS, split_exact
@@ -25,7 +25,6 @@ from ledgerline.sources.writers import write_and_reload, write_dataset
 
 BATCH_SIZES = [32, 16, 8, 4]
 LEARNING_RATES = [1e-4, 1e-5, 1e-6, 1e-7]
-PARALLEL_FITS = 8
 
 
 # --------------------------------------------------------------------------- stance grid
@@ -41,50 +40,35 @@ def _stance_sides(spark: SparkSession, tables_dir: str, cutoff: int = 2020) -> D
     return fit_side.unionByName(test)
 
 
-def _run_grid(sides: DataFrame, groups: Sequence[tuple], results_path: str,
-              settings: Sequence[tuple[float, int]]) -> None:
-    """Fit and score one classifier per (group, setting); each finished run is appended to the results.
+def grid_results(sides: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
+    """One result row per (dataset, seed, learning_rate, batch_size) of the grid.
 
-    Features are fitted once per group on its training side and cached; the
-    fits of one group run concurrently as separate Spark jobs.
+    ``sides``: dataset, seed, side ('train' / 'validation' / 'test'),
+    sent_id, text, label.  Every setting's copy of a group trains in its own
+    task; predictions are stored, then scored by one grouped aggregation.
     """
-
-    def one_group(key: tuple) -> None:
-        dataset, seed = key
-        part = sides.filter((F.col("dataset") == dataset) & (F.col("seed") == seed))
-        train = part.filter(F.col("side") == "train")
-        if train.limit(1).count() == 0:
-            return
-        feats = ML.text_features().fit(train)
-        data = feats.transform(part).select("sent_id", "side", "label", "features").cache()
-        fit_rows = data.filter(F.col("side") == "train")
-
-        def one_setting(setting: tuple[float, int]) -> None:
-            lr, bs = setting
-            p = ML.setting_to_params(lr, bs)
-            model = ML.classifier(p["regParam"], p["maxIter"]).fit(fit_rows)
-            scored = ML.predictions(model.transform(data.filter(F.col("side") != "train")))
-            scored = scored.withColumn("_nll", ML.log_loss(F.col("label")))
-            s = M.summary_scores(scored, "label", "pred", ["side"])
-            ce = scored.groupBy("side").agg(F.avg("_nll").alias("ce"))
-            wide = s.join(ce, "side").groupBy().pivot("side", ["validation", "test"]).agg(
-                F.first("ce").alias("ce"), F.first("accuracy").alias("acc"), F.first("weighted_f1").alias("f1")
-            )
-            row = wide.select(
-                F.lit(dataset).alias("dataset"), F.lit(int(seed)).alias("seed"), F.lit(float(lr)).alias("learning_rate"),
-                F.lit(int(bs)).alias("batch_size"),
-                F.col("validation_ce").alias("val_cross_entropy"), F.col("validation_acc").alias("val_accuracy"),
-                F.col("validation_f1").alias("val_f1"), F.col("test_ce").alias("test_cross_entropy"),
-                F.col("test_acc").alias("test_accuracy"), F.col("test_f1").alias("test_f1"),
-            )
-            row.write.mode("append").parquet(results_path)
-
-        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-            list(pool.map(one_setting, settings))
-        data.unpersist()
-
-    with ThreadPoolExecutor(2) as pool:
-        list(pool.map(one_group, groups))
+    rows = sides.select("dataset", "seed", "side", "sent_id", F.col("label").cast("int").alias("label"),
+                        G.hashed_words(F.col("text")).alias("feats"))
+    grid = F.array(*[F.struct(F.lit(float(lr)).alias("learning_rate"), F.lit(int(bs)).alias("batch_size"))
+                     for lr, bs in settings])
+    rows = rows.withColumn("_s", F.explode(grid)).select("*", "_s.learning_rate", "_s.batch_size").drop("_s")
+    keys = ["dataset", "seed", "learning_rate", "batch_size"]
+    preds = rows.groupBy(*keys).applyInPandas(G.train_group, G.PREDICTION_SCHEMA)
+    preds = write_and_reload(preds, "grid_predictions", by=["dataset"])
+    by = [*keys, "side"]
+    nll = -F.log(F.greatest(F.get(F.col("probs"), F.col("label")), F.lit(1e-15)))
+    s = M.summary_scores(preds, "label", "pred", by).join(preds.groupBy(*by).agg(F.avg(nll).alias("ce")), by)
+    wide = s.groupBy(*keys).pivot("side", ["validation", "test"]).agg(
+        F.first("ce").alias("ce"), F.first("accuracy").alias("acc"), F.first("weighted_f1").alias("f1")
+    )
+    # every grid point gets a row, with NULL metrics where a side has no rows
+    wide = rows.select(*keys).distinct().join(wide, keys, "left")
+    return wide.select(
+        *keys,
+        F.col("validation_ce").alias("val_cross_entropy"), F.col("validation_acc").alias("val_accuracy"),
+        F.col("validation_f1").alias("val_f1"), F.col("test_ce").alias("test_cross_entropy"),
+        F.col("test_acc").alias("test_accuracy"), F.col("test_f1").alias("test_f1"),
+    )
 
 
 GRID_COLUMNS = ["dataset", "seed", "learning_rate", "batch_size", "val_cross_entropy", "val_accuracy", "val_f1",
@@ -93,13 +77,9 @@ GRID_COLUMNS = ["dataset", "seed", "learning_rate", "batch_size", "val_cross_ent
 
 def stance_grid_search(spark: SparkSession, tables_dir: str, results_path: str | None = None) -> DataFrame:
     """Validation and test results of one classifier per dataset, seed, batch size and learning rate."""
-    sides = _stance_sides(spark, tables_dir).cache()
-    groups = [(r["dataset"], r["seed"]) for r in sides.select("dataset", "seed").distinct().collect()]
-    path = results_path or work_dir(spark, "stance_grid_results")
     settings = [(lr, bs) for bs in BATCH_SIZES for lr in LEARNING_RATES]
-    _run_grid(sides, groups, path, settings)
-    sides.unpersist()
-    return spark.read.parquet(path).select(*GRID_COLUMNS)
+    results = grid_results(_stance_sides(spark, tables_dir), settings)
+    return write_and_reload(results.select(*GRID_COLUMNS), "stance_grid_results", path=results_path)
 
 
 def look_ahead_stance_eval(spark: SparkSession, tables_dir: str, dataset: str = "lab-manual-split-combine",
@@ -113,12 +93,10 @@ def look_ahead_stance_eval(spark: SparkSession, tables_dir: str, dataset: str =
                            hash_keys=[F.col("seed"), F.lit("look-ahead")]).withColumnRenamed("split", "side")
     test = rows.filter(F.col("year") >= cutoff).withColumn(
         "seed", F.explode(F.array(*[F.lit(s) for s in STANCE_SEEDS]))).withColumn("side", F.lit("test"))
-    sides = fit_side.drop("year").unionByName(test.drop("year")).cache()
-    path = results_path or work_dir(spark, "look_ahead_results")
+    sides = fit_side.drop("year").unionByName(test.drop("year"))
     settings = [(lr, bs) for bs in BATCH_SIZES for lr in LEARNING_RATES]
-    _run_grid(sides, [(dataset, s) for s in STANCE_SEEDS], path, settings)
-    sides.unpersist()
-    return spark.read.parquet(path).select("seed", "learning_rate", "batch_size", "test_accuracy", "test_f1")
+    results = write_and_reload(grid_results(sides, settings), "look_ahead_results", path=results_path)
+    return results.select("seed", "learning_rate", "batch_size", "test_accuracy", "test_f1")
 
 
 def stance_batch_inference(spark: SparkSession, tables_dir: str, model_path: str | None = None,

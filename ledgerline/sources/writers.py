@@ -42,4 +42,5 @@ def write_and_reload(df: DataFrame, name: str, by: Sequence[str] = (), path: str
     the job.
     """
     target = write_dataset(df, name, by=by, path=path)
-    return df.sparkSession.read.parquet(target).select(*df.columns)
+    # the written schema is known, so an empty result (no part files) reads back too
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)

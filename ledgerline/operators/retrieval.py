@@ -2,8 +2,9 @@
 
 Every per-report step is keyed by the report id.  Rankings partition by id
 (a per-group sort, never a global one), context selection collects at most a
-handful of items per id, and TF-IDF is a set of joins on (id, term) so no
-report's vocabulary passes through the driver.
+handful of items per id, and TF-IDF is one partitioning by id followed by
+windows over (id, term) and (id, candidate), so no report's vocabulary
+passes through the driver.
 """
 
 from __future__ import annotations
@@ -136,38 +137,44 @@ def tfidf_scores(cands: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
     """Cosine of each candidate with its question, TF-IDF fitted on the report's candidates.
 
     idf = ln((1 + n) / (1 + df)) + 1 with n the report's candidate count;
-    question terms unseen among the candidates are ignored.
+    question terms unseen among the candidates are ignored, in the norm too.
+    The candidates are hash-partitioned by report id once; every later
+    aggregate and window is keyed by the id (plus term or candidate), so the
+    plan has that single shuffle and otherwise only per-partition sorts.
     """
-    stops = F.array(*[F.lit(s) for s in stop_words]) if stop_words else None
-
-    def explode_terms(df: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-        t = df.select(*keys, F.explode(terms(F.col(text))).alias("term"))
-        if stops is not None:
-            t = t.filter(~F.array_contains(stops, F.col("term")))
-        return t.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
-
-    c = cands.select("id", "cand_key", "text")
-    n = c.groupBy("id").agg(F.count(F.lit(1)).alias("n_docs"))
-    tf = explode_terms(c, "text", ["id", "cand_key"])
-    df = tf.groupBy("id", "term").agg(F.count(F.lit(1)).alias("df"))
-    idf = df.join(n, "id").select(
-        "id", "term", (F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf")
-    )
-    cw = tf.join(idf, ["id", "term"]).select("id", "cand_key", "term", (F.col("tf") * F.col("idf")).alias("w"))
-    cnorm = cw.groupBy("id", "cand_key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("cn"))
-    q = c.select("id").distinct().join(cands.select("id", "question").dropDuplicates(["id"]), "id")
-    qtf = explode_terms(q, "question", ["id"])
-    qw = qtf.join(idf, ["id", "term"]).select("id", "term", (F.col("tf") * F.col("idf")).alias("qw"))
-    qnorm = qw.groupBy("id").agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qn"))
-    dots = cw.join(qw, ["id", "term"]).groupBy("id", "cand_key").agg(F.sum(F.col("w") * F.col("qw")).alias("dot"))
-    scored = (
-        c.select("id", "cand_key")
-        .join(dots, ["id", "cand_key"], "left")
-        .join(cnorm, ["id", "cand_key"], "left")
-        .join(qnorm, "id", "left")
+    base = cands.select("id", "cand_key", "text", "question").repartition("id")
+    first = F.row_number().over(Window.partitionBy("id").orderBy("cand_key")) == 1
+
+    def term_rows(text: Column, is_q: bool) -> Column:
+        return F.transform(terms(text), lambda t: F.struct(F.lit(is_q).alias("is_q"), t.alias("term")))
+
+    # per candidate: its terms plus one marker (term NULL) so term-less candidates still count;
+    # the first candidate of a report also carries the question's terms
+    marker = F.array(F.struct(F.lit(False).alias("is_q"), F.lit(None).cast("string").alias("term")))
+    rows = base.withColumn("_first", first).select(
+        "id", "cand_key",
+        F.explode(F.concat(term_rows(F.col("text"), False), marker,
+                           F.when(F.col("_first"), term_rows(F.col("question"), True))
+                           .otherwise(F.array().cast("array<struct<is_q:boolean,term:string>>")))).alias("r"),
+    ).select("id", "cand_key", "r.is_q", "r.term")
+    if stop_words:
+        rows = rows.filter(F.col("term").isNull() | ~F.col("term").isin(*stop_words))
+    tf = rows.groupBy("id", "cand_key", "is_q", "term").agg(F.count(F.lit(1)).alias("tf"))
+    doc_term = (~F.col("is_q")) & F.col("term").isNotNull()
+    by_id, by_term = Window.partitionBy("id"), Window.partitionBy("id", "term")
+    tf = tf.withColumn("n_docs", F.sum(F.when(~F.col("is_q") & F.col("term").isNull(), 1).otherwise(0)).over(by_id))
+    tf = tf.withColumn("df", F.sum(F.when(doc_term, 1).otherwise(0)).over(by_term))
+    idf = F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    tf = tf.withColumn("w", F.when(F.col("term").isNotNull() & (F.col("df") > 0), F.col("tf") * idf).otherwise(0.0))
+    tf = tf.withColumn("qw", F.max(F.when(F.col("is_q"), F.col("w"))).over(by_term))
+    tf = tf.withColumn("qn", F.sqrt(F.sum(F.when(F.col("is_q"), F.col("w") * F.col("w"))).over(by_id)))
+    docs = tf.filter(~F.col("is_q")).groupBy("id", "cand_key").agg(
+        F.sum(F.col("w") * F.coalesce(F.col("qw"), F.lit(0.0))).alias("dot"),
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("cn"),
+        F.max("qn").alias("qn"),
     )
     score = F.coalesce(F.try_divide(F.col("dot"), F.col("cn") * F.col("qn")), F.lit(0.0))
-    return scored.select("id", "cand_key", score.alias("score"))
+    return docs.select("id", "cand_key", score.alias("score"))
 
 
 def sample_negatives(negatives: DataFrame, n_keep: int, seed: int, epoch: int) -> DataFrame:

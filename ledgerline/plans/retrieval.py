@@ -88,30 +88,34 @@ def _top_items(spark: SparkSession, tables_dir: str):
     top = ranked_evidence(spark, tables_dir).filter("in_top").select(
         F.col("report_id").alias("id"), "cand_key", "kind", "idx", "score", "rank"
     )
+    scored_ids = top.select("id").distinct()
     top = top.join(cands, ["id", "cand_key"])
     meta = reps.select("id", F.col("qa.question").alias("question"), F.size("pre_text").alias("n_pre"))
-    return top.join(meta, "id"), meta
+    return top.join(meta, "id"), meta, scored_ids
 
 
-def _finish(items: DataFrame, meta: DataFrame) -> DataFrame:
+def _finish(items: DataFrame, meta: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Context per id with items, or per id of ``ids`` (an id with nothing taken gets an empty context)."""
     items = items.withColumn("_order", RT.reading_order(F.col("kind"), F.col("idx"), F.col("n_pre")))
     ctx = RT.assemble_context(items)
-    return ctx.join(meta, "id").select(
-        "id", "context_keys", F.concat(F.col("question"), F.lit(" [SEP] "), F.col("context")).alias("input_text")
+    out = ctx.join(meta, "id") if ids is None else ids.join(meta, "id").join(ctx, "id", "left")
+    return out.select(
+        "id", F.coalesce("context_keys", F.array().cast("array<string>")).alias("context_keys"),
+        F.concat(F.col("question"), F.lit(" [SEP] "), F.coalesce("context", F.lit(""))).alias("input_text"),
     )
 
 
 def generator_context(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Generator input from the top retrieved evidence under a count and word budget."""
-    top, meta = _top_items(spark, tables_dir)
+    top, meta, scored_ids = _top_items(spark, tables_dir)
     order = [F.col("score").desc(), F.when(F.col("kind") == "table", 0).otherwise(1), F.col("rank")]
     taken = RT.budget_walk(top, F.lit(0), F.lit(0), order=order)
-    return write_and_reload(_finish(taken, meta), "generator_context", path=path)
+    return write_and_reload(_finish(taken, meta, scored_ids), "generator_context", path=path)
 
 
 def train_context_with_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All gold evidence, topped up with the best non-gold top-5 candidates under the budget."""
-    top, meta = _top_items(spark, tables_dir)
+    top, meta, _ = _top_items(spark, tables_dir)
     reps = _question_reports(spark, tables_dir)
     gold = reps.select("id", F.posexplode("qa.gold_inds").alias("_gpos", "g")).select(
         "id", F.col("g.key").alias("cand_key"), F.col("g.text").alias("text"),
@@ -129,6 +133,7 @@ def train_context_with_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["id", "cand_key", "kind", "idx", "text"]
     items = gold.join(start.select("id"), "id").select(*cols).unionByName(taken.select(*cols))
     items = items.join(meta.select("id", "n_pre"), "id")
+    # every id here has at least one gold item, so each gets a context
     return _finish(items, meta)
 
 
@@ -233,10 +238,12 @@ def operand_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     nums = words.filter(is_num).select(
         "id", "mode",
         F.explode(F.when(F.col("w").startswith("."), F.array(
-            F.struct(F.col("w").alias("operand"), F.col("pos").alias("position")),
-            F.struct(F.substring("w", 2, 1 << 20).alias("operand"), (F.col("pos") + 1).alias("position")),
-        )).otherwise(F.array(F.struct(F.col("w").alias("operand"), F.col("pos").alias("position"))))).alias("o"),
-    ).select("id", "mode", F.lit(0).alias("_part"), F.col("o.position").alias("_k"), F.col("o.operand").alias("operand"),
+            F.struct(F.col("w").alias("operand"), F.col("pos").alias("position"), (F.col("pos") * 2).alias("k")),
+            F.struct(F.substring("w", 2, 1 << 20).alias("operand"), (F.col("pos") + 1).alias("position"),
+                     (F.col("pos") * 2 + 1).alias("k")),
+        )).otherwise(F.array(F.struct(F.col("w").alias("operand"), F.col("pos").alias("position"),
+                                      (F.col("pos") * 2).alias("k"))))).alias("o"),
+    ).select("id", "mode", F.lit(0).alias("_part"), F.col("o.k").alias("_k"), F.col("o.operand").alias("operand"),
              F.col("o.position").cast("int").alias("position"))
     reps = _question_reports(spark, tables_dir).select("id", "table")
     labels = inputs.join(reps, "id").select("id", "mode", "input_text", F.posexplode("table").alias("r", "row"))
@@ -247,7 +254,8 @@ def operand_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "mode", F.lit(1).alias("_part"), "_k", F.col("label").alias("operand"), F.lit(None).cast("int").alias("position")
     )
     allops = nums.unionByName(labels)
-    w = Window.partitionBy("id", "mode").orderBy("_part", "_k", "position")
+    # numbers in word order (a '.5' word is followed by its derived '5'), then row labels in row order
+    w = Window.partitionBy("id", "mode").orderBy("_part", "_k")
     return allops.select("id", "mode", (F.row_number().over(w) - 1).cast("int").alias("ordinal"), "operand", "position")
 
 

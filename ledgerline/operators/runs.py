@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.arrays import let
+
 RESULT_KEY = ["dataset", "model", "seed", "learning_rate", "batch_size"]
 RESULT_METRICS = [
     "val_cross_entropy", "val_accuracy", "val_f1", "test_cross_entropy", "test_accuracy", "test_f1",
@@ -35,10 +37,10 @@ def merge_results(rows: DataFrame) -> DataFrame:
     return best.select(*RESULT_KEY, *[F.col(f"_w.{m}").alias(m) for m in RESULT_METRICS], F.col("_w.written_at").alias("written_at"))
 
 
-def parse_result_file(path: Column) -> tuple[Column, Column]:
-    """(dataset, model) from '.../final_<dataset>_<model>.xlsx'; NULLs when it does not match."""
+def parse_result_file(path: Column, ext: str = "xlsx") -> tuple[Column, Column]:
+    """(dataset, model) from '.../final_<dataset>_<model>.<ext>'; NULLs when it does not match."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
-    pat = r"^final_(.+)_([^_]+)\.xlsx$"
+    pat = r"^final_(.+)_([^_]+)\." + ext + "$"
     ok = name.rlike(pat)
     return (
         F.when(ok, F.regexp_extract(name, pat, 1)),
@@ -113,10 +115,7 @@ def stopping_epoch(epochs: DataFrame, patience: int = 7, delta: float = 0.01) ->
             F.when(running & (cnt >= patience), e["epoch"]).otherwise(st["stop"]).alias("stop"),
         )
 
-    folded = F.aggregate("h", init, merge)
     last = F.get(F.col("h"), F.size("h") - 1)["epoch"]
-    return hist.select(
-        "run_id",
-        F.coalesce(folded["stop"], last).cast("int").alias("stop_epoch"),
-        folded["stop"].isNotNull().alias("stopped"),
-    )
+    result = let(F.aggregate("h", init, merge), lambda st: F.struct(
+        F.coalesce(st["stop"], last).cast("int").alias("stop_epoch"), st["stop"].isNotNull().alias("stopped")))
+    return hist.select("run_id", result.alias("r")).select("run_id", "r.stop_epoch", "r.stopped")

@@ -82,7 +82,7 @@ def train_group(pdf: pd.DataFrame) -> pd.DataFrame:
     reshuffled each epoch from the group's seed.  Training stops when the
     stance rule's counter (reset when validation loss falls, or accuracy or
     F1 rises, by at least 0.01 over its best) reaches the patience; the last
-    weights are scored, as the original trainer did.
+    weights, not the best ones, are scored.
     """
     first = pdf.iloc[0]
     lr, bs, seed = float(first["learning_rate"]), int(first["batch_size"]), int(first["seed"])

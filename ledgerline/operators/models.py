@@ -1,8 +1,8 @@
 """Spark ML baselines: sentence classifiers, a token tagger and an evidence scorer.
 
-The language models of the original experiments are single-GPU trainers;
-here each task keeps its inputs, outputs and metrics but trains a Spark ML
-pipeline, so fitting and scoring are distributed like every other job.
+Fine-tuned language models are single-GPU trainers; here each task keeps its
+inputs, outputs and metrics but trains a Spark ML pipeline, so fitting and
+scoring are distributed like every other job.
 """
 
 from __future__ import annotations

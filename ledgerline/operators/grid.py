@@ -13,13 +13,20 @@ metrics are then computed by Spark over all groups in one job.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.operators.vocabulary import simple_words
 
+# The trainer runs in Python workers: ship this module's code with the task
+# instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HASH_DIM = 1 << 12
 N_CLASSES = 3
 MAX_EPOCHS = 30

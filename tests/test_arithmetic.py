@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from ledgerline.functions.numbers import cell_value, literal_value
 from ledgerline.operators import arithmetic as A
 
+# a made-up report table with the cell forms the parser must handle
 TABLE = [
     ["", "2020", "2021"],
     ["sales", "$ 1,000", "$ 1,250"],

@@ -1,7 +1,8 @@
 """Token ids in flat binary files that trainers can memory-map.
 
 A folder holds three files per part: ``<part>.ids`` with all token ids as
-little-endian unsigned 32-bit integers, ``<part>.offsets`` with the n + 1 signed
+little-endian unsigned integers (16 bits where the vocabulary allows, else 32),
+``<part>.offsets`` with the n + 1 signed
 64-bit places at which the part's n documents start and end, and
 ``<part>.docs`` with their 64-bit document ids.  The Parquet table ``parts``
 lists the files in order with ``base``, the number of ids in all parts before,
@@ -14,6 +15,7 @@ result.
 
 from __future__ import annotations
 
+import os
 import uuid
 from array import array
 from collections.abc import Iterator, Sequence
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import slices
 
 NO_ID = -(1 << 63)
-PARTS = "part int, name string, n_docs long, n_ids long"
+CLOSING = frozenset(".,!")
+PARTS = "part int, name string, n_docs long, n_ids long, kind string"
 TOKENS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -37,28 +40,44 @@ class PieceEncoder:
     """Encodes texts by their distinct white-space separated pieces.
 
     For tokenizers that drop white space and never join what it separates, the
-    ids of a text are those of its pieces in a row.  The ids of recent pieces
-    are kept, so common words are encoded once per task.
+    ids of a text are those of its pieces in a row.  A closing '.', ',' or '!'
+    after a letter or digit is a piece of its own, and ASCII words are lower-cased first if the tokenizer
+    does so.  The ids of the last ``room``
+    to twice ``room`` pieces are kept, so common words are encoded once.
     """
 
-    def __init__(self, tokenizer_json: str, room: int = 400_000) -> None:
+    def __init__(self, tokenizer_json: str, room: int = 500_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.room = Tokenizer.from_str(tokenizer_json), {}, room
+        # does the tokenizer lower-case letters and keep a run of them in one piece?
+        tried = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("qzxKJvthe", "qzxkjvthe")]
+        self.lower = tried[0] == tried[1] == [t.id for t in self.tokenizer.model.tokenize("qzxkjvthe")]
+        self.past: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text followed by ``end_id``, and the number of ids per text."""
         pieces = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [p for p in distinct if p not in self.known]
-        if len(self.known) + len(new) > self.room:
-            self.known, new = {}, distinct
+        parts = [(p[:-1], p[-1]) if p[-1:] in CLOSING and p[-2:-1].isalnum() else (p, "") for p in distinct]
+        if self.lower:
+            parts = [(p.lower(), end) if p.isascii() and p.isalpha() else (p, end) for p, end in parts]
+        found = {p: self.known.get(p) or self.past.get(p) for p in {"", *CLOSING, *(p for p, _ in parts)}}
+        new = [p for p, ids in found.items() if ids is None]
+        if self.lower:  # such words are one input of the vocabulary's merges, unchanged by all steps before
+            plain, merge = [p for p in new if p.isascii() and p.isalpha()], self.tokenizer.model.tokenize
+            found.update((p, array("I", [t.id for t in merge(p)]).tobytes()) for p in plain)
+            new = [p for p in new if found[p] is None]
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
-            found = self.tokenizer.encode_batch(some, add_special_tokens=False)
-            self.known.update(zip(some, (array("I", e.ids).tobytes() for e in found)))
-        runs = [self.known[p] for p in distinct]
+            coded_batch = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found.update(zip(some, (array("I", e.ids).tobytes() for e in coded_batch)))
+        if len(self.known) + len(found) > self.room:
+            self.past, self.known = self.known, {}
+        self.known.update(found)
+        runs = [found[p] + found[end] if end else found[p] for p, end in parts]
         flat = np.frombuffer(b"".join(runs), "<u4")
         length = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
         place = coded.indices.to_numpy(zero_copy_only=False)
@@ -66,7 +85,7 @@ class PieceEncoder:
         total = np.concatenate([[0], np.cumsum(size)])
         ids = flat[np.repeat((np.cumsum(length) - length)[place] - total[:-1], size) + np.arange(total[-1])]
         ends = total[pieces.offsets.to_numpy()[1:] - pieces.offsets[0].as_py()]
-        return np.insert(ids, ends, end_id).astype("<u4"), np.diff(ends, prepend=0) + 1
+        return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
 
 def write_token_files(
@@ -84,19 +103,23 @@ def write_token_files(
     document id is stored as the smallest 64-bit integer.  An empty table gives
     an empty list of parts.  Other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    from tokenizers import Tokenizer
+
+    kind = "<u2" if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) < 1 << 16 else "<u4"
+    # tasks of one Python process see the same object and so share the encoder with its known pieces
+    shared = docs.sparkSession.sparkContext.broadcast({"json": tokenizer_json})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         files, root = pafs.FileSystem.from_uri(folder)
         name, encode, out, n_docs, n_ids = f"{part:06d}-{uuid.uuid4().hex}", None, None, 0, 0
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text"):
             if out is None:
-                encode = PieceEncoder(encoder.value)
-                out = [files.open_output_stream(f"{root}/{name}.{kind}") for kind in ("ids", "offsets", "docs")]
+                encode = shared.value.get("encoder") or shared.value.setdefault("encoder", PieceEncoder(shared.value["json"]))
+                out = [files.open_output_stream(f"{root}/{name}.{x}") for x in ("ids", "offsets", "docs")]
                 out[1].write(np.zeros(1, "<i8").tobytes())
             ids, counts = encode(batch.column("text"), end_id)
-            out[0].write(ids.tobytes())
+            out[0].write(ids.astype(kind).tobytes())
             out[1].write((n_ids + np.cumsum(counts)).astype("<i8").tobytes())
             out[2].write(batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             n_docs, n_ids = n_docs + batch.num_rows, n_ids + len(ids)
@@ -104,7 +127,8 @@ def write_token_files(
             for stream in out:
                 stream.close()
             yield pa.RecordBatch.from_pydict(
-                {"part": pa.array([part], pa.int32()), "name": [name], "n_docs": [n_docs], "n_ids": [n_ids]})
+                {"part": pa.array([part], pa.int32()), "name": [name], "n_docs": [n_docs], "n_ids": [n_ids],
+                 "kind": [kind]})
 
     pafs_root, path = pafs.FileSystem.from_uri(folder)
     pafs_root.create_dir(path, recursive=True)
@@ -137,11 +161,11 @@ def read_token_files(spark: SparkSession, folder: str, batch_ids: int = 1 << 20)
         for batch in batches:
             for part in batch.to_pylist():
                 ids, offsets, docs = (mapped(files, f"{root}/{part['name']}.{k}", t)
-                                      for k, t in (("ids", "<u4"), ("offsets", "<i8"), ("docs", "<i8")))
+                                      for k, t in (("ids", part["kind"]), ("offsets", "<i8"), ("docs", "<i8")))
                 at = 0
                 while at < len(docs):
                     to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + batch_ids, "right")) - 1)
-                    data, places = ids[offsets[at] : offsets[to]].tobytes(), (offsets[at : to + 1] - offsets[at]) * 4
+                    data, places = ids[offsets[at] : offsets[to]].astype("<u4").tobytes(), (offsets[at : to + 1] - offsets[at]) * 4
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array(docs[at:to], mask=docs[at:to] == NO_ID),
                         "start": pa.array(offsets[at:to] + part["base"]),

@@ -92,7 +92,7 @@ def mix_sources(
     schedules: Sequence[Sequence[float]] = (FALLING, FLAT, RISING),
     max_passes: int = 3,
     seed: int = 17,
-    bucket_rows: int = 20_000,
+    bucket_rows: int = 1_000,
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decide how often and where in training each document is used.

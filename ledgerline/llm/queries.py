@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.mixing import mix_sources
+from ledgerline.llm.near_copies import group_near_copies
 from ledgerline.llm.overlaps import mark_overlaps
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.session import work_dir
@@ -42,3 +43,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (mixed.select("doc_id", "size", "source_size", "target", taken, first)
             .repartitionByRange(F.col("first_position").asc_nulls_last(), "doc_id")
             .sortWithinPartitions(F.col("first_position").asc_nulls_last(), "doc_id"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near copies among all documents, with the one that stays."""
+    return group_near_copies(load(spark, tables_dir, "documents"), similarity=0.85)

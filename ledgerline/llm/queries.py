@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.languages import identify_languages
+from ledgerline.llm.letters import remainder
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_copies import group_near_copies
 from ledgerline.llm.overlaps import mark_overlaps
 from ledgerline.llm.token_files import read_token_files, write_token_files
+from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import load
 
@@ -48,3 +51,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents, with the one that stays."""
     return group_near_copies(load(spark, tables_dir, "documents"), similarity=0.85)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = load(spark, tables_dir, "documents")
+    known = docs.filter(remainder("doc_id", 4) != 2).select("doc_id", F.col("lang").alias("label"))
+    held_out = (remainder("doc_id", 4) == 2).alias("held_out")
+    return identify_languages(docs, known, carry=["doc_id"]).select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labels."""
+    labels = load(spark, tables_dir, "labels").filter(remainder("doc_id", 5) != 0)
+    scored = score_toxicity(
+        load(spark, tables_dir, "documents"), labels.select("doc_id", F.col("toxic").alias("label")), carry=["doc_id"])
+    return scored.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")

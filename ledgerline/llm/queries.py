@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.exact_copies import group_exact_copies
 from ledgerline.llm.languages import identify_languages
 from ledgerline.llm.letters import remainder
 from ledgerline.llm.mixing import mix_sources
@@ -67,3 +68,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_toxicity(
         load(spark, tables_dir, "documents"), labels.select("doc_id", F.col("toxic").alias("label")), carry=["doc_id"])
     return scored.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equal texts among all documents, with the one that stays."""
+    return group_exact_copies(load(spark, tables_dir, "documents"))

@@ -25,6 +25,8 @@ from ledgerline.llm.words import other_columns, slices
 
 ORDER, BITS, DISCOUNT = 4, 20, 0.75
 TOXIC_SHARE = 0.003
+PIECE = 100
+"""Texts whose letters the trainer holds at a time."""
 
 
 def discounted(slot: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,13 +39,22 @@ def discounted(slot: np.ndarray, context: np.ndarray, count: np.ndarray) -> tupl
     return own, np.minimum(rest, 1.0).astype(np.float32)
 
 
-def distinct_grams(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """First columns' distinct rows and their counts; columns are slots of ``BITS`` bits."""
-    packed = columns[0].astype(np.int64)
-    for c in columns[1:]:
-        packed = (packed << BITS) | c
-    kinds, count = np.unique(packed, return_counts=True)
-    return *((kinds >> (BITS * k)) & ((1 << BITS) - 1) for k in range(len(columns) - 1, -1, -1)), count
+class GramCounts:
+    """Counts of rows of table slots, gathered piece by piece."""
+
+    def __init__(self) -> None:
+        self.kinds, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, *columns: np.ndarray) -> None:
+        packed = columns[0].astype(np.int64)
+        for c in columns[1:]:
+            packed = (packed << BITS) | c
+        kinds, count = np.unique(packed, return_counts=True)
+        self.kinds, place = np.unique(np.concatenate([self.kinds, kinds]), return_inverse=True)
+        self.count = np.bincount(place, np.concatenate([self.count, count])).astype(np.int64)
+
+    def column(self, from_last: int) -> np.ndarray:
+        return (self.kinds >> (BITS * from_last)) & ((1 << BITS) - 1)
 
 
 class ToxicityModel:
@@ -51,24 +62,25 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], toxic: list[int], counts: dict[int, int]) -> None:
         truth, held = np.array(toxic), np.arange(len(texts)) % 4 == 0
-        letters, first, last = letter_bytes(pa.array(texts, pa.string()))
-        slots = gram_slots(letters, ORDER, BITS)
-        inside = np.zeros(len(letters), dtype=np.int8)
-        for i in np.flatnonzero(~held):
-            inside[first[i] : last[i]] = truth[i] + 1
-        before = [np.concatenate([[0], s[:-1]]) for s in [np.zeros(len(letters), np.int32), *slots]]
-        self.own = []
-        for label in (1, 2):
-            at = inside == label
-            slot, context, count = distinct_grams([slots[-1][at], before[ORDER - 1][at]])
-            self.own.append(discounted(slot, context, count))
-        self.shared, at = [], inside > 0
-        for k in range(ORDER - 1):  # a shorter gram counts once for each longer one that ends in it
-            _, slot, context, _ = distinct_grams([slots[k + 1][at], slots[k][at], before[k][at]])
-            slot, context, count = distinct_grams([slot, context])
-            self.shared.append(discounted(slot, context, count))
+        own, shared = (GramCounts(), GramCounts()), [GramCounts() for _ in range(ORDER - 1)]
+        for label in (0, 1):
+            chosen = [t for t, y in zip(np.array(texts, dtype=object)[~held], truth[~held]) if y == label]
+            for at in range(0, len(chosen), PIECE):
+                letters, _, _ = letter_bytes(pa.array(chosen[at : at + PIECE], pa.string()))
+                slots = [np.zeros(len(letters), np.int32), *gram_slots(letters, ORDER, BITS)]
+                own[label].add(slots[ORDER][1:], slots[ORDER - 1][:-1])
+                for k, counts_of in enumerate(shared, 1):  # with the longer gram that ends in each
+                    counts_of.add(slots[k + 1][1:], slots[k][1:], slots[k - 1][:-1])
+        self.own = [discounted(c.column(1), c.column(0), c.count) for c in own]
+        self.shared = []
+        for longer in shared:  # a shorter gram counts once for each longer one that ends in it
+            c = GramCounts()
+            c.add(longer.column(1), longer.column(0))
+            self.shared.append(discounted(c.column(1), c.column(0), c.count))
         self.curve = np.array([1.0, 0.0])
-        x, y = self.difference(letters, first, last)[held], truth[held]
+        tried, y = [t for t, h in zip(texts, held) if h], truth[held]
+        x = np.concatenate([self.difference(*letter_bytes(pa.array(tried[at : at + PIECE], pa.string())))
+                            for at in range(0, len(tried), PIECE)])
         weight = np.where(y == 1, counts.get(1, 0) / max(1, (y == 1).sum()), counts.get(0, 0) / max(1, (y == 0).sum()))
         self.curve = fit_curve(x, y, weight / weight.sum())
 

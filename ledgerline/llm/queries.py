@@ -13,6 +13,7 @@ from ledgerline.llm.letters import remainder
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_copies import group_near_copies
 from ledgerline.llm.overlaps import mark_overlaps
+from ledgerline.llm.passages import remove_repeated_passages
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.session import work_dir
@@ -73,3 +74,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts among all documents, with the one that stays."""
     return group_exact_copies(load(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when passages that stand earlier in the corpus are cut out."""
+    cut = remove_repeated_passages(load(spark, tables_dir, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return cut.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept_text", 256).alias("kept_sha256"))

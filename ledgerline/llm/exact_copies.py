@@ -6,7 +6,7 @@ names of a text are then paired and the pairs sorted and named in the same way,
 until one name is left for each text.  Names are equal exactly if texts are:
 nothing depends on a hash being free of collisions.
 
-A sort deals rows by value and then by row number, so a block that a third of all
+A sort deals rows by a hash of the value, the value and the row number, so a block that a third of all
 rows contain is spread over many tasks.  Where a value goes on in the next task,
 the list of the tasks' first and last values gives it the same name there.
 """
@@ -83,7 +83,9 @@ def name_values(rows: DataFrame) -> DataFrame:
 
     schema = StructType([StructField(f.name, f.dataType) for f in rows.schema if f.name != "value"]
                         + [StructField("part", LongType()), StructField("local", LongType()), StructField("edge", BinaryType())])
-    ordered = rows.repartitionByRange("value", "row", "place").sortWithinPartitions("value", "row", "place")
+    # 96 bits of hash lead the order, so that the sampled limits between tasks are short whatever the blocks are
+    by = [F.xxhash64("value"), F.hash("value")]
+    ordered = rows.repartitionByRange(*by, "row", "place").sortWithinPartitions(*by, "value", "row", "place")
     numbered = write_and_reload(ordered.mapInArrow(number, schema), "named_blocks")
     base, at, end = [], 0, None
     # two rows for each task: its first and last value

@@ -26,8 +26,8 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.words import SPACED, find_words, other_columns, run_hashes, slices, text_bytes
 from ledgerline.sources.writers import write_and_reload
 
-RETAINED, LISTED = 96, 40
-"""A sketch holds so many of the smallest hashes; the first of them are used for the inverted lists."""
+RETAINED, LISTED = 192, 40
+"""A sketch holds the upper halves of so many of the smallest hashes; the first ones are kept whole for the inverted lists."""
 
 SHORT_SET = 13
 """Sets up to this size are listed by runs of three values, sets from one below it by runs of four.
@@ -35,8 +35,8 @@ SHORT_SET = 13
 If at most 15 of 100 values of a union are not shared, three shared values follow
 one another in any union of 7 or more, and four in any of 14 or more.
 """
-SURE, POSSIBLE = 0.02, 0.09
-"""Estimates that differ by so much from the similarity sought: above it a pair is linked at once, below it not looked at."""
+MARGIN = 3.0
+"""Standard errors by which an estimate may be wrong: nearer to the similarity sought, full sets decide."""
 
 END = np.uint32(0xFFFFFFFF)
 MAX_SHARED_IDS = 5_000_000
@@ -60,64 +60,96 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 def sketch_documents(docs: DataFrame, words: int, text: str) -> DataFrame:
     """Set id, set size and sketch of each row."""
+    def packed(lists: list[np.ndarray]) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, lists)]).astype(np.int32)), pa.array(np.concatenate(lists)))
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), words))
-            kept = [s[:RETAINED].view(np.int64) for s in sets]
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in kept])]).astype(np.int32)
+            first = [s[:LISTED].view(np.int64) for s in sets]
+            upper = [(s[:RETAINED] >> np.uint64(33)).astype(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(set_ids(sets).view(np.int64)), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(kept)))],
-                names=["doc_id", "set_id", "n_shingles", "sketch"])
+                 packed(first), packed(upper)],
+                names=["doc_id", "set_id", "n_shingles", "first", "sketch"])
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(
-        sketch, f"doc_id {kind}, set_id long, n_shingles long, sketch array<long>")
+        sketch, f"doc_id {kind}, set_id long, n_shingles long, first array<long>, sketch array<int>")
+
 
+def estimate(one: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Similarity of a sketch to others over the part of each union that both know, and the size of that part.
 
-def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    """Similarity of a sketch to others over what the sketches know of each union; rows are padded with the largest value."""
+    Rows are padded with the largest value.
+    """
     known = np.minimum(many[:, -1], one[-1])
     place = np.minimum(np.searchsorted(one, many), len(one) - 1)
     inside = (many <= known[:, None]) & (many < END)
     shared = ((one[place] == many) & inside).sum(axis=1)
     total = inside.sum(axis=1) + np.searchsorted(one[one < END], known, "right") - shared
-    return shared / np.maximum(total, 1)
+    total = np.maximum(total, 1)
+    return shared / total, total
+
+
+def first_run(one: np.ndarray, many: np.ndarray, length: int) -> np.ndarray:
+    """Where in each of ``many`` sketches the first run of ``length`` values stands that ``one`` has as well."""
+    one, many = one[:LISTED], many[:, :LISTED]
+    place = np.minimum(np.searchsorted(one, many), len(one) - 1)
+    same = (one[place] == many) & (many < END)
+    run = same[:, : LISTED - length + 1].copy()
+    for k in range(1, length):
+        run &= same[:, k : LISTED - length + 1 + k] & (place[:, k : LISTED - length + 1 + k] - place[:, : LISTED - length + 1] == k)
+    return run.argmax(axis=1)
 
 
-def compare_list(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> Iterator[tuple]:
-    """Pairs of one inverted list that may be similar, its members leading in turn."""
+def compare_list(
+    ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, at_run: np.ndarray, length: int, similarity: float
+) -> Iterator[tuple]:
+    """Pairs of one inverted list that may be similar, its members leading in turn.
+
+    ``at_run`` tells where the list's run of ``length`` values stands in each sketch.
+    """
     if len(ids) > 8:  # those whose values are the most common come first: others are copies of them
         _, place, count = np.unique(sketches, return_inverse=True, return_counts=True)
         order = np.argsort(-count[place.reshape(sketches.shape)].sum(axis=1), kind="stable")
-        ids, sizes, sketches = ids[order], sizes[order], sketches[order]
-    led = np.zeros(len(ids), dtype=bool)
-    for i in range(len(ids)):
-        if led[i]:
+        ids, sizes, sketches, at_run = ids[order], sizes[order], sketches[order], at_run[order]
+    leader, own = np.full(len(ids), -1), np.arange(len(ids))
+    for i in own:
+        if leader[i] >= 0:
             continue
+        leader[i] = i
         near = np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])
-        near[i] = False
-        near[:i] &= led[:i]  # earlier leaders have met this one
+        near[: i + 1] &= leader[: i + 1] != own[: i + 1]  # earlier leaders have met this one
         at = np.flatnonzero(near)
-        like = estimate(sketches[i], sketches[at])
-        led[at[like >= similarity + SURE]] = True
-        for j in at[like >= similarity - POSSIBLE]:
-            yield ids[i], ids[j]
+        like, known = estimate(sketches[i], sketches[at])
+        unknown = np.maximum(1 - known * (1 + like) / (sizes[i] + sizes[at]), 0)
+        margin = MARGIN * np.sqrt(similarity * (1 - similarity) * unknown / known) + 1e-3
+        clear, possible = like >= similarity + margin, like >= similarity - margin
+        for group in np.unique(leader[at[possible]]):
+            some = np.flatnonzero(possible & (leader[at] == group))
+            if group >= 0 and clear[some].any():  # one clear link ties it to all that another one leads
+                some = some[[np.argmax(like[some])]]
+            elif len(ids) > 2:  # of the lists that a doubtful pair shares, the first one reports it
+                some = some[first_run(sketches[i], sketches[at[some]], length) == at_run[at[some]]]
+            for j in at[some]:
+                yield ids[i], ids[j]
+        leader[at[clear & (leader[at] < 0)]] = i
 
 
 def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs (a, b) of set ids that share an inverted list and look similar by their sketches."""
     def runs(length: int) -> F.Column:
-        return F.transform(F.sequence(F.lit(1), F.least(F.size("sketch"), F.lit(LISTED)) - length + 1), lambda i: F.xxhash64(F.slice("sketch", i, length)))
+        return F.transform(F.sequence(F.lit(1), F.size("first") - length + 1), lambda i: F.struct(
+            F.xxhash64(F.slice("first", i, length)).alias("key"), (i - 1).alias("at_run"), F.lit(length).alias("length")))
 
-    none = F.array().cast("array<bigint>")
+    none = F.array().cast("array<struct<key: bigint, at_run: int, length: int>>")
     keys = F.concat(F.when(F.col("n_shingles").between(3, SHORT_SET), runs(3)).otherwise(none),
                     F.when(F.col("n_shingles") >= SHORT_SET - 1, runs(4)).otherwise(none))
-    listed = classes.select("set_id", F.explode(keys).alias("key"))
+    listed = classes.select("set_id", F.explode(keys).alias("run")).select("set_id", "run.*")
     shared = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    # how many lists of two and more a document is in doesn't matter: the upper halves of its sketch follow the key
-    upper = F.transform("sketch", lambda x: F.shiftrightunsigned(x, 33).cast("int")).alias("upper")
-    member = classes.select("set_id", "n_shingles", upper, F.explode(keys).alias("key")).join(shared, "key", "left_semi")
+    # only members of lists of two and more get their sketch sent along with the key
+    member = listed.join(shared, "key", "left_semi").join(classes.select("set_id", "n_shingles", "sketch"), "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -132,13 +164,14 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
             yield from pairs_of(rest)
 
     def pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, ids, sizes = (table.column(c).to_numpy() for c in ("key", "set_id", "n_shingles"))
-        lists = table.column("upper").combine_chunks()
+        key, ids, sizes, at, length = (table.column(c).to_numpy() for c in ("key", "set_id", "n_shingles", "at_run", "length"))
+        lists = table.column("sketch").combine_chunks()
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         width, sketches = np.diff(offsets), np.full((len(ids), RETAINED), END, np.uint32)
         sketches[np.arange(RETAINED) < width[:, None]] = lists.flatten().to_numpy().view(np.uint32)
         edges = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])
-        found = [p for s, e in zip(edges[:-1], edges[1:]) for p in compare_list(ids[s:e], sizes[s:e], sketches[s:e], similarity)]
+        found = [p for s, e in zip(edges[:-1], edges[1:]) for p in compare_list(
+            ids[s:e], sizes[s:e], sketches[s:e], at[s:e], int(length[s]), similarity)]
         if found:
             found = np.unique(np.sort(np.array(found, np.int64), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], names=["a", "b"])
@@ -194,7 +227,7 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5,
     """
     sketched = write_and_reload(sketch_documents(docs, words, text), "sketches")
     classes = sketched.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "sketch")])
     classes = write_and_reload(classes, "shingle_classes")
     pairs = write_and_reload(candidate_pairs(classes, similarity), "similar_pairs")
     roots = connected_components(confirm(docs, classes, pairs, similarity, words, text), "a", "b")

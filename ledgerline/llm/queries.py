@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_copies import group_exact_copies
+from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.languages import identify_languages
 from ledgerline.llm.letters import remainder
 from ledgerline.llm.mixing import mix_sources
@@ -22,15 +24,23 @@ from ledgerline.sources.tables import load
 END_OF_TEXT = 2
 
 
-def token_file_report(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """Writes all documents as token files in id order and tells where each one stands in them."""
-    folder = work_dir(spark, "token_files")
+def store_tokens(docs: DataFrame, order: Sequence[str] = ("doc_id",), tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Writes documents as token files in the given order and tells where each one stands in them.
+
+    ``tokenizer`` is a file in the folder that TOKENIZER_DIR names.
+    """
+    folder = work_dir(docs.sparkSession, "token_files")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as f:
-        write_token_files(load(spark, tables_dir, "documents"), folder, f.read(), END_OF_TEXT)
-    stored = read_token_files(spark, folder)
+        write_token_files(docs, folder, f.read(), END_OF_TEXT, order)
+    stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as token files in id order and tells where each one stands in them."""
+    return store_tokens(load(spark, tables_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark: words hit, number and digest of the items."""
     marked = mark_overlaps(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"), carry=["doc_id"])
@@ -82,3 +92,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
     return cut.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model learnt from six sevenths of them."""
+    return score_texts(load(spark, tables_dir, "documents"), remainder("doc_id", 7) == 2)

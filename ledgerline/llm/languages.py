@@ -52,12 +52,12 @@ class LanguageModel:
         self.langs = sorted(set(langs))
         truth = np.searchsorted(self.langs, langs)
         held = np.arange(len(texts)) % 5 == 0  # for calibration
-        whole, short = averaged_grams(texts), averaged_grams([extract(t, rng) for t in texts])
-        x, y = np.concatenate([whole[~held], short[~held]]), np.concatenate([truth[~held]] * 2)
+        x, y = averaged_grams([*texts, *(extract(t, rng) for t in texts)]), np.tile(truth, 2)
+        learnt, tried = np.flatnonzero(~np.tile(held, 2)), np.flatnonzero(np.tile(held, 2))
         table = rng.normal(0, 0.1, (1 << BITS, WIDTH)).astype(np.float32)
         weight, bias = rng.normal(0, 0.1, (WIDTH, len(self.langs))).astype(np.float32), np.zeros(len(self.langs), np.float32)
         for epoch in range(epochs):
-            order, step = rng.permutation(len(x)), rate * (1 - epoch / epochs)
+            order, step = rng.permutation(learnt), rate * (1 - epoch / epochs)
             for at in range(0, len(order), batch):
                 some = order[at : at + batch]
                 mean = x[some] @ table
@@ -69,8 +69,7 @@ class LanguageModel:
                 weight -= step * 0.05 * (mean.T @ error)
                 bias -= step * 0.01 * error.sum(axis=0)
         self.scores, self.bias = table @ weight, bias
-        x, y = np.concatenate([whole[held], short[held]]), np.concatenate([truth[held]] * 2)
-        raw = x @ self.scores + bias
+        raw, y = x[tried] @ self.scores + bias, y[tried]
         loss = {t: -np.log(softmax(raw / t)[np.arange(len(y)), y] + 1e-12).mean() for t in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)}
         self.heat = min(loss, key=loss.get)
         sure = softmax(raw[: held.sum()] / self.heat).max(axis=1)

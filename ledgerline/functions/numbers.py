@@ -27,7 +27,7 @@ def decimal_or_null(c: Column) -> Column:
 def number_or_percent(c: Column) -> Column:
     """Commas removed; a decimal, else a '%' number divided by 100, else NULL."""
     s = F.regexp_replace(c, ",", "")
-    pct = F.regexp_replace(s, "%", "")
+    pct = F.trim(F.regexp_replace(s, "%", ""))
     return F.coalesce(
         decimal_or_null(s),
         F.when(F.instr(s, "%") > 0, decimal_or_null(pct) / F.lit(100.0)),

@@ -116,7 +116,7 @@ def sliding_windows(all_words: Column, size: int, stride: int) -> Column:
 def report_full_text(pre: Column, table: Column, post: Column) -> Column:
     """Pre-text, body table rows (no header) and post-text as one text, before filler removal."""
     header = F.get(table, 0)
-    body = F.when(F.size(table) > 1, F.slice(table, 2, 1 << 20)).otherwise(F.array().cast("array<array<string>>"))
+    body = F.when(F.size(table) > 1, F.slice(table, F.lit(2), F.size(table))).otherwise(F.array().cast("array<array<string>>"))
     table_text = strip_ws(F.array_join(F.transform(body, lambda r: F.concat(row_sentence(header, r), F.lit(" "))), ""))
     return F.concat(
         F.array_join(F.coalesce(pre, F.array()), " "), F.lit(" "), table_text, F.lit(" "),

@@ -16,8 +16,8 @@ PAD_ID, UNK_ID = 0, 1
 
 
 def simple_words(sentence: Column) -> Column:
-    """Lower-cased, ASCII punctuation, tab and LF deleted, split at spaces, empty pieces dropped."""
-    s = F.translate(F.lower(sentence), ASCII_PUNCT + "\t\n", "")
+    """Lower-cased, ASCII punctuation but apostrophes, tab and LF deleted, split at spaces, empty pieces dropped."""
+    s = F.translate(F.lower(sentence), ASCII_PUNCT.replace("'", "") + "\t\n", "")
     return F.filter(F.split(s, " "), lambda w: w != "")
 
 
@@ -73,7 +73,7 @@ def read_vocabulary(spark, path: str, vectors: bool = False) -> DataFrame:
     parts = F.split(F.regexp_replace("value", r"\s+$", ""), " ")
     return numbered.select(
         F.get(parts, 0).alias("token"), "token_id",
-        F.transform(F.slice(parts, 2, 1 << 20), lambda x: x.cast("float")).alias("vector"),
+        F.transform(F.slice(parts, F.lit(2), F.size(parts)), lambda x: x.cast("float")).alias("vector"),
     )
 
 

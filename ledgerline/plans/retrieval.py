@@ -208,7 +208,7 @@ def _gold_input(reps: DataFrame) -> DataFrame:
 
 
 def _plain_input(reps: DataFrame) -> DataFrame:
-    body = F.when(F.size("table") > 1, F.slice("table", 2, 1 << 20)).otherwise(F.array().cast("array<array<string>>"))
+    body = F.when(F.size("table") > 1, F.slice("table", F.lit(2), F.size("table"))).otherwise(F.array().cast("array<array<string>>"))
     header = F.get(F.col("table"), 0)
     rows = F.array_join(F.transform(body, lambda r: row_sentence(header, r)), "")
     ctx = F.concat(
@@ -239,7 +239,7 @@ def operand_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "mode",
         F.explode(F.when(F.col("w").startswith("."), F.array(
             F.struct(F.col("w").alias("operand"), F.col("pos").alias("position"), (F.col("pos") * 2).alias("k")),
-            F.struct(F.substring("w", 2, 1 << 20).alias("operand"), (F.col("pos") + 1).alias("position"),
+            F.struct(F.substring(F.col("w"), F.lit(2), F.length("w")).alias("operand"), (F.col("pos") + 1).alias("position"),
                      (F.col("pos") * 2 + 1).alias("k")),
         )).otherwise(F.array(F.struct(F.col("w").alias("operand"), F.col("pos").alias("position"),
                                       (F.col("pos") * 2).alias("k"))))).alias("o"),

@@ -1,7 +1,7 @@
 -- Every stance sentence as ids of the pre-2020 vocabulary, 1 for words outside it.
 WITH clean AS (
     SELECT sent_id, year,
-           list_filter(string_split(regexp_replace(lower(sentence), '[!"#$%&''()*+,\-./:;<=>?@\[\\\]^_`{|}~\t\n]', '', 'g'), ' '),
+           list_filter(string_split(regexp_replace(lower(sentence), '[!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~\t\n]', '', 'g'), ' '),
                        lambda w: w <> '') AS words
     FROM stance_rows WHERE sentence IS NOT NULL
 ),

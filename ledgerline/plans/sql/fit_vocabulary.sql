@@ -1,7 +1,7 @@
 -- Words of the pre-2020 stance sentences ranked by count, ties by first occurrence; ids 2 to 1999.
 WITH s AS (
     SELECT sent_id,
-           list_filter(string_split(regexp_replace(lower(sentence), '[!"#$%&''()*+,\-./:;<=>?@\[\\\]^_`{|}~\t\n]', '', 'g'), ' '),
+           list_filter(string_split(regexp_replace(lower(sentence), '[!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~\t\n]', '', 'g'), ' '),
                        lambda w: w <> '') AS words
     FROM stance_rows WHERE sentence IS NOT NULL AND year < 2020
 ),

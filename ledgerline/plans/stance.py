@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import metrics as M
 from ledgerline.operators.stance import DEFAULT_LEXICON, Lexicon, decode_reply, lexicon_label
 from ledgerline.sources.tables import load
-from ledgerline.sources.writers import write_dataset
+from ledgerline.sources.writers import write_and_reload
 
 
 def lexicon_predictions(spark: SparkSession, tables_dir: str, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
@@ -19,9 +19,8 @@ def lexicon_predictions(spark: SparkSession, tables_dir: str, lexicon: Lexicon =
 def lexicon_stance_baseline(spark: SparkSession, tables_dir: str, lexicon: Lexicon = DEFAULT_LEXICON,
                             path: str | None = None) -> DataFrame:
     """Lexicon labels per sentence (written per dataset) and accuracy / weighted F1 per dataset."""
-    preds = write_dataset(lexicon_predictions(spark, tables_dir, lexicon), "lexicon_predictions",
-                          by=["dataset"], path=path)
-    scored = spark.read.parquet(preds)
+    scored = write_and_reload(lexicon_predictions(spark, tables_dir, lexicon), "lexicon_predictions",
+                              by=["dataset"], path=path)
     s = M.summary_scores(scored, "label", "pred", ["dataset"])
     return s.select("dataset", F.col("n").cast("long").alias("n"), "accuracy", "weighted_f1")
 

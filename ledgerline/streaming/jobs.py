@@ -30,10 +30,19 @@ from ledgerline.sources.tables import SCHEMAS
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` from folder ``source``.
 
-    ``source`` is either a folder that receives the table's files, or a
-    folder of tables; in the latter only '<table>.parquet' is picked up.
+    ``source`` is either a folder that receives the table's files, or a folder
+    of tables.  In the latter '<table>.parquet' is picked up, which may be one
+    file or itself a folder of part files.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    own = hadoop.Path(f"{source.rstrip('/')}/{table}.parquet")
+    files = own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(own):
+        if files.getFileStatus(own).isDirectory():
+            source = own.toString()
+        else:
+            reader = reader.option("pathGlobFilter", own.getName())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

@@ -2,23 +2,22 @@
 
 A hyper-parameter grid is a table: every (dataset, seed, learning rate,
 batch size) group holds its own training, validation and test rows, and
-``applyInPandas`` trains one softmax-regression model per group in parallel
-tasks.  Each group is one labelled dataset's rows, so a task's input is
-bounded by the largest dataset, not by the grid.  Features are hashed word
-ids computed by Spark; the trainer reads the learning rate and batch size
-literally (mini-batch Adam), stops by the stance early-stopping rule on the
-validation side, and returns class probabilities for the evaluation rows;
-metrics are then computed by Spark over all groups in one job.
+``applyInPandas`` trains one softmax regression per group in parallel tasks.
+The caller bounds the labelled rows of a group, so a task's input does not
+grow with the tables.  Features are hashed word ids computed by Spark.  Each
+group returns one row: its metrics and its weights, so that the best
+classifier of a dataset can be stored and applied to all sentences.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.vocabulary import simple_words
@@ -32,11 +31,14 @@ N_CLASSES = 3
 MAX_EPOCHS = 30
 PATIENCE = 7
 DELTA = 0.01
+# Learning rates are given on the scale used for fine-tuning language models;
+# a linear model on word counts takes steps this many times larger.
+STEP_SCALE = 1000.0
 
-PREDICTION_SCHEMA = (
-    "dataset string, seed int, learning_rate double, batch_size int, side string, sent_id long, "
-    "label int, pred int, probs array<double>, epochs int"
-)
+RUN_KEYS = ["dataset", "seed", "learning_rate", "batch_size"]
+RUN_METRICS = ["val_cross_entropy", "val_accuracy", "val_f1", "test_cross_entropy", "test_accuracy", "test_f1"]
+RUN_SCHEMA = ("dataset string, seed int, learning_rate double, batch_size int, "
+              + ", ".join(f"{m} double" for m in RUN_METRICS) + ", epochs int, bias array<float>, weights array<float>")
 
 
 def hashed_words(text: Column, dim: int = HASH_DIM) -> Column:
@@ -82,73 +84,87 @@ def _scores(y: np.ndarray, p: np.ndarray) -> tuple[float, float, float]:
     return ce, acc, f1w
 
 
-def train_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def train_group(pdf: pd.DataFrame, max_epochs: int) -> pd.DataFrame:
     """Train one softmax regression on a group's 'train' rows; score 'validation' and 'test'.
 
     Mini-batch Adam with the group's learning rate and batch size, batches
     reshuffled each epoch from the group's seed.  Training stops when the
     stance rule's counter (reset when validation loss falls, or accuracy or
     F1 rises, by at least 0.01 over its best) reaches the patience; the last
-    weights, not the best ones, are scored.
+    weights, not the best ones, are scored.  Metrics of an empty side are null.
     """
     first = pdf.iloc[0]
-    lr, bs, seed = float(first["learning_rate"]), int(first["batch_size"]), int(first["seed"])
-    train = pdf[pdf["side"] == "train"]
-    evals = pdf[pdf["side"] != "train"]
-    val = pdf[pdf["side"] == "validation"]
-    y_tr = train["label"].to_numpy(dtype=np.int64)
-    prior = np.bincount(y_tr, minlength=N_CLASSES).astype(float) + 1e-3
-    b = np.log(prior / prior.sum())
+    step_size, bs, seed = float(first["learning_rate"]) * STEP_SCALE, int(first["batch_size"]), int(first["seed"])
+    sides = {}
+    for side in ("train", "validation", "test"):
+        # a fixed row order makes the run independent of how rows arrived
+        part = pdf[pdf["side"] == side].sort_values("sent_id", kind="stable")
+        sides[side] = (list(part["feats"]), part["label"].to_numpy(dtype=np.int64))
+    feats, labels = sides["train"]
+    share = np.bincount(labels, minlength=N_CLASSES).astype(float) + 1e-3
+    b = np.log(share / share.sum())
     w = np.zeros((HASH_DIM, N_CLASSES))
-    mw, vw, mb, vb = np.zeros_like(w), np.zeros_like(w), np.zeros_like(b), np.zeros_like(b)
-    step = 0
-    feats_tr = list(train["feats"])
-    v_idx, v_starts = _pack(list(val["feats"]))
-    y_val = val["label"].to_numpy(dtype=np.int64)
+    moments = [(np.zeros_like(w), np.zeros_like(w), w), (np.zeros_like(b), np.zeros_like(b), b)]
+
+    def evaluate(side: str) -> tuple[float, float, float]:
+        rows, y = sides[side]
+        return _scores(y, _softmax(_logits(w, b, *_pack(rows), len(rows))))
+
     best = [np.inf, -np.inf, -np.inf]
-    counter, epochs = 0, 0
+    step = counter = epochs = 0
     rng = np.random.default_rng(seed)
-    for epoch in range(MAX_EPOCHS):
-        epochs = epoch + 1
-        order = rng.permutation(len(feats_tr))
+    while epochs < max_epochs and counter < PATIENCE:
+        epochs += 1
+        order = rng.permutation(len(feats))
         for s in range(0, len(order), bs):
             sel = order[s:s + bs]
-            idx, starts = _pack([feats_tr[i] for i in sel])
-            p = _softmax(_logits(w, b, idx, starts, len(sel)))
-            delta = p
-            delta[np.arange(len(sel)), y_tr[sel]] -= 1.0
+            idx, starts = _pack([feats[i] for i in sel])
+            delta = _softmax(_logits(w, b, idx, starts, len(sel)))
+            delta[np.arange(len(sel)), labels[sel]] -= 1.0
             delta /= len(sel)
             gw = np.zeros_like(w)
-            if idx.size:
-                rows = np.repeat(np.arange(len(sel)), np.diff(np.append(starts, idx.size)))
-                np.add.at(gw, idx, delta[rows])
-            gb = delta.sum(axis=0)
+            np.add.at(gw, idx, delta[np.repeat(np.arange(len(sel)), np.diff(np.append(starts, idx.size)))])
             step += 1
-            for g, m, v, prm in ((gw, mw, vw, w), (gb, mb, vb, b)):
-                m *= 0.9
-                m += 0.1 * g
-                v *= 0.999
-                v += 0.001 * g * g
-                prm -= lr * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-        if len(y_val):
-            ce, acc, f1 = _scores(y_val, _softmax(_logits(w, b, v_idx, v_starts, len(y_val))))
-            counter += 1
-            passed = False
-            if ce <= best[0] - DELTA:
-                best[0], passed = ce, True
-            if acc >= best[1] + DELTA:
-                best[1], passed = acc, True
-            if f1 >= best[2] + DELTA:
-                best[2], passed = f1, True
-            if passed:
-                counter = 0
-            if counter >= PATIENCE:
-                break
-    e_idx, e_starts = _pack(list(evals["feats"]))
-    probs = _softmax(_logits(w, b, e_idx, e_starts, len(evals)))
-    return pd.DataFrame({
-        "dataset": evals["dataset"].to_numpy(), "seed": seed, "learning_rate": lr, "batch_size": bs,
-        "side": evals["side"].to_numpy(), "sent_id": evals["sent_id"].to_numpy(),
-        "label": evals["label"].to_numpy(dtype=np.int64), "pred": probs.argmax(axis=1).astype(np.int64),
-        "probs": pd.Series([row.tolist() for row in probs], dtype=object), "epochs": epochs,
-    })
+            for g, (m, v, values) in zip((gw, delta.sum(axis=0)), moments):
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                values -= step_size * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+        if len(sides["validation"][1]):
+            ce, acc, f1 = evaluate("validation")
+            better = [ce <= best[0] - DELTA, acc >= best[1] + DELTA, f1 >= best[2] + DELTA]
+            best = [new if ok else old for new, ok, old in zip((ce, acc, f1), better, best)]
+            counter = 0 if any(better) else counter + 1
+    metrics = [None if np.isnan(x) else x for x in (*evaluate("validation"), *evaluate("test"))]
+    return pd.DataFrame([[first["dataset"], seed, first["learning_rate"], bs, *metrics, epochs,
+                          b.astype(np.float32), w.ravel().astype(np.float32)]],
+                        columns=[*RUN_KEYS, *RUN_METRICS, "epochs", "bias", "weights"])
+
+
+def trainer(max_epochs: int = MAX_EPOCHS) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """``train_group`` with its limit of epochs, as a function of the group alone."""
+    return lambda pdf: train_group(pdf, max_epochs)
+
+
+def apply_classifiers(rows: DataFrame, classifiers: DataFrame) -> DataFrame:
+    """Label and softmax confidence of every row from the classifier of its dataset.
+
+    ``rows``: sent_id, dataset, text.  ``classifiers``: dataset, bias, weights,
+    one row per dataset, which every task receives whole; rows of a dataset
+    without a classifier get nulls.
+    """
+    models = {r["dataset"]: (np.array(r["bias"], dtype=float), np.array(r["weights"], dtype=float).reshape(-1, N_CLASSES))
+              for r in classifiers.select("dataset", "bias", "weights").collect()}
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, part in batch.groupby("dataset", dropna=False, sort=False):
+                out = part[["sent_id", "dataset"]].copy()
+                model = models.get(None if pd.isna(name) else name)
+                if model is None:
+                    yield out.assign(label=pd.array([None] * len(out), dtype="Int32"), confidence=None)
+                    continue
+                p = _softmax(_logits(model[1], model[0], *_pack(list(part["feats"])), len(part)))
+                yield out.assign(label=p.argmax(axis=1).astype(np.int32), confidence=p.max(axis=1))
+
+    feats = rows.select("sent_id", "dataset", hashed_words(F.col("text")).alias("feats"))
+    return feats.mapInPandas(score, "sent_id long, dataset string, label int, confidence double")

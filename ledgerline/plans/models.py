@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.hashing import global_position
+from ledgerline.functions.hashing import global_position, seeded_hash
 from ledgerline.operators import grid as G
 from ledgerline.operators import metrics as M
 from ledgerline.operators import models as ML
 from ledgerline.operators.datasets import STANCE_SEEDS, split_exact
 from ledgerline.operators.reports import candidates, distinct_reports, gold_keys
 from ledgerline.operators.retrieval import rank_scores, recall_at, tfidf_scores
+from ledgerline.operators.runs import best_row
+from ledgerline.operators.stance import DOVISH, HAWKISH
 from ledgerline.plans import datasets as DS
 from ledgerline.plans.retrieval import training_pairs
 from ledgerline.plans.tagging import span_scores
@@ -30,90 +31,112 @@ LEARNING_RATES = [1e-4, 1e-5, 1e-6, 1e-7]
 # --------------------------------------------------------------------------- stance grid
 
 
-def _stance_sides(spark: SparkSession, tables_dir: str, cutoff: int = 2020) -> DataFrame:
-    """Rows of every (dataset, seed) with side 'train', 'validation' or 'test' (year-based)."""
-    rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull())
-    split = DS.stance_splits(spark, tables_dir).select("dataset", "seed", "sent_id", F.col("split").alias("side"))
-    fit_side = split.join(rows.select("sent_id", F.col("sentence").alias("text"), "label"), "sent_id")
-    test = rows.filter(F.col("year") >= cutoff).select("dataset", "sent_id", F.col("sentence").alias("text"), "label")
-    test = test.withColumn("seed", F.explode(F.array(*[F.lit(s) for s in STANCE_SEEDS]))).withColumn("side", F.lit("test"))
-    return fit_side.unionByName(test)
+def _per_seed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("seed", F.explode(F.array(*[F.lit(s) for s in STANCE_SEEDS])))
+
+
+def _labelled_sentences(spark: SparkSession, tables_dir: str, max_rows: int) -> DataFrame:
+    """Usable labelled sentences, per dataset at most ``max_rows`` in a seeded order."""
+    rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull() & F.col("label").isNotNull())
+    rows = rows.select(F.coalesce("dataset", F.lit("")).alias("dataset"), "sent_id", F.col("sentence").alias("text"), "label", "year")
+    placed = global_position(rows, seeded_hash(F.lit("fit"), "dataset", "sent_id"), "sent_id", by=["dataset"], out="_place")
+    return placed.filter(F.col("_place") < max_rows).drop("_place")
+
+
+def stance_sides(rows: DataFrame) -> DataFrame:
+    """Every (dataset, seed) with a fifth of its rows as 'test' and a fifth of the others as 'validation'."""
+    rows = _per_seed(rows.select("dataset", "sent_id", "text", "label"))
+    cut = split_exact(rows, "sent_id", 0, [("test", 0.2)], "train", by=["dataset", "seed"],
+                      hash_keys=[F.col("seed"), F.col("dataset"), F.lit("test")]).withColumnRenamed("split", "side")
+    fit = split_exact(cut.filter("side = 'train'").drop("side"), "sent_id", 0, [("validation", 0.2)], "train",
+                      by=["dataset", "seed"], hash_keys=[F.col("seed"), F.col("dataset")])
+    return cut.filter("side = 'test'").unionByName(fit.withColumnRenamed("split", "side"))
 
 
-def grid_results(sides: DataFrame, settings: Sequence[tuple[float, int]]) -> DataFrame:
-    """One result row per (dataset, seed, learning_rate, batch_size) of the grid.
+def train_grid(sides: DataFrame, settings: Sequence[tuple[float, int]], table: str,
+               max_epochs: int = G.MAX_EPOCHS) -> DataFrame:
+    """Train every grid point and append each dataset's finished runs to the results table at ``table``.
 
-    ``sides``: dataset, seed, side ('train' / 'validation' / 'test'),
-    sent_id, text, label.  Every setting's copy of a group trains in its own
-    task; predictions are stored, then scored by one grouped aggregation.
+    ``sides``: dataset, seed, side ('train' / 'validation' / 'test'), sent_id,
+    text, label.  Runs that the table already holds are not trained again, so a
+    stopped search goes on where it ended.
     """
+    spark = sides.sparkSession
     rows = sides.select("dataset", "seed", "side", "sent_id", F.col("label").cast("int").alias("label"),
                         G.hashed_words(F.col("text")).alias("feats"))
+    rows = write_and_reload(rows, "grid_rows", by=["dataset"])
+    spark.createDataFrame([], G.RUN_SCHEMA).write.mode("append").parquet(table)
     grid = F.array(*[F.struct(F.lit(float(lr)).alias("learning_rate"), F.lit(int(bs)).alias("batch_size"))
                      for lr, bs in settings])
-    rows = rows.withColumn("_s", F.explode(grid)).select("*", "_s.learning_rate", "_s.batch_size").drop("_s")
-    keys = ["dataset", "seed", "learning_rate", "batch_size"]
-    preds = rows.groupBy(*keys).applyInPandas(G.train_group, G.PREDICTION_SCHEMA)
-    preds = write_and_reload(preds, "grid_predictions", by=["dataset"])
-    by = [*keys, "side"]
-    nll = -F.log(F.greatest(F.get(F.col("probs"), F.col("label")), F.lit(1e-15)))
-    s = M.summary_scores(preds, "label", "pred", by).join(preds.groupBy(*by).agg(F.avg(nll).alias("ce")), by)
-    wide = s.groupBy(*keys).pivot("side", ["validation", "test"]).agg(
-        F.first("ce").alias("ce"), F.first("accuracy").alias("acc"), F.first("weighted_f1").alias("f1")
-    )
-    # every grid point gets a row, with NULL metrics where a side has no rows
-    wide = rows.select(*keys).distinct().join(wide, keys, "left")
-    return wide.select(
-        *keys,
-        F.col("validation_ce").alias("val_cross_entropy"), F.col("validation_acc").alias("val_accuracy"),
-        F.col("validation_f1").alias("val_f1"), F.col("test_ce").alias("test_cross_entropy"),
-        F.col("test_acc").alias("test_accuracy"), F.col("test_f1").alias("test_f1"),
-    )
-
-
-GRID_COLUMNS = ["dataset", "seed", "learning_rate", "batch_size", "val_cross_entropy", "val_accuracy", "val_f1",
-                "test_cross_entropy", "test_accuracy", "test_f1"]
-
-
-def stance_grid_search(spark: SparkSession, tables_dir: str, results_path: str | None = None) -> DataFrame:
-    """Validation and test results of one classifier per dataset, seed, batch size and learning rate."""
-    settings = [(lr, bs) for bs in BATCH_SIZES for lr in LEARNING_RATES]
-    results = grid_results(_stance_sides(spark, tables_dir), settings)
-    return write_and_reload(results.select(*GRID_COLUMNS), "stance_grid_results", path=results_path)
+    done = spark.read.schema(G.RUN_SCHEMA).parquet(table).select(*G.RUN_KEYS).distinct()
+    open_runs = rows.select("dataset", "seed").distinct().withColumn("_s", F.explode(grid)).select("dataset", "seed", "_s.*")
+    open_runs = write_and_reload(open_runs.join(done, G.RUN_KEYS, "left_anti"), "grid_open_runs")
+    for name in [r[0] for r in open_runs.select("dataset").distinct().orderBy("dataset").collect()]:
+        runs = open_runs.filter(F.col("dataset") == name).join(rows.filter(F.col("dataset") == name), ["dataset", "seed"])
+        runs.groupBy(*G.RUN_KEYS).applyInPandas(G.trainer(max_epochs), G.RUN_SCHEMA).write.mode("append").parquet(table)
+    return spark.read.schema(G.RUN_SCHEMA).parquet(table)
+
+
+def best_classifiers(runs: DataFrame) -> DataFrame:
+    """Per dataset the run with the best validation F1; ties go to the lower loss, then to the first setting."""
+    order = [F.col("val_f1").desc_nulls_last(), F.col("val_cross_entropy").asc_nulls_last(), *G.RUN_KEYS[1:]]
+    keys = best_row(runs.select(*G.RUN_KEYS, "val_f1", "val_cross_entropy"), ["dataset"], order).select(*G.RUN_KEYS)
+    return runs.join(keys, G.RUN_KEYS).select(*G.RUN_KEYS, "bias", "weights")
+
+
+GRID_SETTINGS = [(lr, bs) for bs in BATCH_SIZES for lr in LEARNING_RATES]
+
+
+def stance_grid_search(spark: SparkSession, tables_dir: str, results_path: str | None = None,
+                       classifier_path: str | None = None, max_rows: int = 20000) -> DataFrame:
+    """Validation and test results of one classifier per dataset, seed, batch size and learning rate.
+
+    Finished runs are appended to the table at ``results_path``; the best
+    classifier of each dataset is stored at ``classifier_path``, a new folder.
+    At most ``max_rows`` labelled sentences of a dataset take part.
+    """
+    sides = stance_sides(_labelled_sentences(spark, tables_dir, max_rows))
+    runs = train_grid(sides, GRID_SETTINGS, results_path or work_dir(spark, "stance_grid_results"))
+    write_dataset(best_classifiers(runs), "stance_classifiers", path=classifier_path)
+    return runs.select(*G.RUN_KEYS, *G.RUN_METRICS)
 
 
 def look_ahead_stance_eval(spark: SparkSession, tables_dir: str, dataset: str = "lab-manual-split-combine",
-                           cutoff: int = 2020, results_path: str | None = None) -> DataFrame:
+                           cutoff: int = 2020, results_path: str | None = None, max_rows: int = 20000) -> DataFrame:
     """Train before the cutoff year, test from it, over the same seed and setting grid."""
-    rows = load(spark, tables_dir, "stance_rows").filter(
-        F.col("sentence").isNotNull() & F.col("year").isNotNull() & (F.col("dataset") == dataset)
-    ).select("dataset", "sent_id", F.col("sentence").alias("text"), "label", "year")
-    before = rows.filter(F.col("year") < cutoff).withColumn("seed", F.explode(F.array(*[F.lit(s) for s in STANCE_SEEDS])))
-    fit_side = split_exact(before, "sent_id", 0, [("validation", 0.2)], "train", by=["seed"],
-                           hash_keys=[F.col("seed"), F.lit("look-ahead")]).withColumnRenamed("split", "side")
-    test = rows.filter(F.col("year") >= cutoff).withColumn(
-        "seed", F.explode(F.array(*[F.lit(s) for s in STANCE_SEEDS]))).withColumn("side", F.lit("test"))
-    sides = fit_side.drop("year").unionByName(test.drop("year"))
-    settings = [(lr, bs) for bs in BATCH_SIZES for lr in LEARNING_RATES]
-    results = write_and_reload(grid_results(sides, settings), "look_ahead_results", path=results_path)
-    return results.select("seed", "learning_rate", "batch_size", "test_accuracy", "test_f1")
-
-
-def stance_batch_inference(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                           reg: float = 0.1, max_iter: int = 20) -> DataFrame:
-    """Label and softmax confidence for every stance sentence from a saved classifier.
-
-    Without ``model_path`` a classifier is first fitted on the pre-cutoff
-    sentences and saved, then loaded back like any saved model.
+    rows = _labelled_sentences(spark, tables_dir, max_rows).filter(F.col("year").isNotNull() & (F.col("dataset") == dataset))
+    fit = split_exact(_per_seed(rows.filter(F.col("year") < cutoff)), "sent_id", 0, [("validation", 0.2)], "train",
+                      by=["seed"], hash_keys=[F.col("seed"), F.lit("look-ahead")]).withColumnRenamed("split", "side")
+    test = _per_seed(rows.filter(F.col("year") >= cutoff)).withColumn("side", F.lit("test"))
+    runs = train_grid(fit.unionByName(test), GRID_SETTINGS, results_path or work_dir(spark, "look_ahead_results"))
+    return runs.select("seed", "learning_rate", "batch_size", "test_accuracy", "test_f1")
+
+
+def stance_batch_inference(spark: SparkSession, tables_dir: str, classifier_path: str | None = None) -> DataFrame:
+    """Label and softmax confidence of every stance sentence from the classifier saved for its dataset.
+
+    ``classifier_path`` is the folder that ``stance_grid_search`` wrote;
+    without it the search runs first.
     """
+    if classifier_path is None:
+        classifier_path = work_dir(spark, "stance_classifiers")
+        stance_grid_search(spark, tables_dir, classifier_path=classifier_path)
     rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull())
-    if model_path is None:
-        train = rows.filter(F.col("year") < 2020).select(F.col("sentence").alias("text"), F.col("label").cast("double"))
-        model_path = work_dir(spark, "stance_classifier")
-        ML.fit_text_classifier(train, reg, max_iter).write().save(model_path)
-    model = PipelineModel.load(model_path)
-    scored = ML.predictions(model.transform(rows.select("sent_id", "dataset", F.col("sentence").alias("text"))))
-    return scored.select("sent_id", "dataset", F.col("pred").alias("label"), "confidence")
+    rows = rows.select("sent_id", F.coalesce("dataset", F.lit("")).alias("dataset"), F.col("sentence").alias("text"))
+    return G.apply_classifiers(rows, spark.read.parquet(classifier_path))
+
+
+def stance_index_by_year(spark: SparkSession, tables_dir: str, classifier_path: str | None = None) -> DataFrame:
+    """Hawkish minus dovish share of sentences per dataset and year, by gold and by predicted labels."""
+    rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull() & F.col("year").isNotNull())
+    found = stance_batch_inference(spark, tables_dir, classifier_path).groupBy("sent_id").agg(F.min("label").alias("found"))
+
+    def index(label: str) -> Column:
+        lean = F.when(F.col(label) == HAWKISH, 1).when(F.col(label) == DOVISH, -1).otherwise(0)
+        return F.sum(lean) / F.count(F.lit(1))
+
+    return rows.join(found, "sent_id", "left").groupBy("dataset", "year").agg(
+        F.count(F.lit(1)).alias("n_sentences"), index("label").alias("gold_index"), index("found").alias("predicted_index"))
 
 
 # --------------------------------------------------------------------------- sentiment tasks

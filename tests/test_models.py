@@ -15,18 +15,40 @@ from ledgerline.plans import models
 def test_grid_beats_the_majority_label(spark, mid_dir):
     grid = models.stance_grid_search(spark, mid_dir)
     assert grid.count() == 48 * grid.select("dataset").distinct().count()
-    splits = DS.stance_splits(spark, mid_dir)
-    train = splits.filter(F.col("split") == "train")
+    splits = models.stance_sides(models._labelled_sentences(spark, mid_dir, 20000))
+    train = splits.filter(F.col("side") == "train")
     w = Window.partitionBy("dataset", "seed").orderBy(F.col("n").desc(), F.col("label"))
     major = train.groupBy("dataset", "seed", "label").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "r", F.row_number().over(w)).filter("r = 1").select("dataset", "seed", F.col("label").alias("major"))
-    val = splits.filter(F.col("split") == "validation").join(major, ["dataset", "seed"])
+    val = splits.filter(F.col("side") == "validation").join(major, ["dataset", "seed"])
     base = M.summary_scores(val, "label", "major", ["dataset", "seed"]).select("dataset", "seed", "weighted_f1")
     best = grid.groupBy("dataset", "seed").agg(F.max("val_f1").alias("best"))
     for r in best.join(base, ["dataset", "seed"]).collect():
         assert r["best"] >= r["weighted_f1"] - 1e-9
 
 
+def test_grid_learns_marker_words_and_goes_on_after_a_stop(spark, tmp_path):
+    # made up for the test: one of three marker words among 200 others decides the label
+    noise = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(15)), lambda i: F.concat(
+        F.lit("word"), F.pmod(F.xxhash64("sent_id", i), F.lit(200)).cast("string"))), " ")
+    rows = spark.range(1000).withColumnRenamed("id", "sent_id").withColumn("label", F.pmod(F.xxhash64("sent_id"), F.lit(3)).cast("int"))
+    marker = F.get(F.array(F.lit("easing"), F.lit("tightening"), F.lit("steady")), F.col("label"))
+    rows = rows.select("sent_id", F.lit("made-up").alias("dataset"), F.concat_ws(" ", noise, marker).alias("sentence"),
+                       F.lit(2000).alias("year"), "label")
+    rows.write.parquet(str(tmp_path / "stance_rows.parquet"))
+    results, saved = str(tmp_path / "results"), str(tmp_path / "classifiers")
+    runs = models.stance_grid_search(spark, str(tmp_path), results, saved)
+    assert runs.count() == 48
+    assert runs.agg(F.max("test_f1")).first()[0] >= 0.9
+    again = models.stance_grid_search(spark, str(tmp_path), results)
+    assert again.count() == 48
+    found = models.stance_batch_inference(spark, str(tmp_path), saved).join(rows.select("sent_id", F.col("label").alias("gold")), "sent_id")
+    assert found.count() == 1000 and found.filter("label = gold").count() >= 900
+    index = models.stance_index_by_year(spark, str(tmp_path), saved).first()
+    shares = {r["gold"]: r["count"] for r in found.groupBy("gold").count().collect()}
+    assert index["n_sentences"] == 1000 and index["gold_index"] == pytest.approx((shares[1] - shares[0]) / 1000)
+
+
 @pytest.mark.parametrize("job, splits", [(models.sentiment_classifier_eval, DS.sentiment_splits),
                                          (models.headline_classifier_eval, DS.headline_splits)])
 def test_sentence_classifiers_beat_the_majority_label(spark, mid_dir, job, splits):

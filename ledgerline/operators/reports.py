@@ -9,7 +9,7 @@ resolved arbitrarily.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import collapse_spaces
@@ -17,14 +17,20 @@ from ledgerline.functions.text import collapse_spaces
 REPORT_COLUMNS = ["id", "filename", "pre_text", "post_text", "table", "qa"]
 
 
+def _digest() -> Column:
+    return F.sha2(F.to_json(F.struct(*REPORT_COLUMNS[1:]), {"ignoreNullFields": "false"}), 256)
+
+
 def with_copy_count(reports: DataFrame) -> DataFrame:
-    """Exact copies collapsed; ``_copies`` is the number of differing rows per id.
+    """One row per id; ``_copies`` is 1 if all rows of the id are exact copies, else 2.
 
-    Hash-partitioning by id first satisfies both the all-column de-duplication
-    and the per-id window, so the job shuffles once.
+    Rows differ exactly if the smallest and the largest digest of their content
+    do.  Both are merged before the shuffle, so an id with very many copies
+    sends one row per task.
     """
-    dedup = reports.select(*REPORT_COLUMNS).repartition("id").dropDuplicates()
-    return dedup.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    rows = reports.select("id", F.struct(_digest().alias("digest"), F.struct(*REPORT_COLUMNS[1:]).alias("content")).alias("_row"))
+    per_id = rows.groupBy("id").agg(F.min_by("_row", "_row.digest").alias("_row"), F.max("_row.digest").alias("_last"))
+    return per_id.select("id", "_row.content.*", F.when(F.col("_row.digest") == F.col("_last"), 1).otherwise(2).alias("_copies"))
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
@@ -38,34 +44,21 @@ def validate_reports(reports: DataFrame) -> DataFrame:
     duplicate_id beats no_table, which beats no_question; gold fields never
     reject a record.
     """
-    r = with_copy_count(reports)
+    def size(column: str) -> Column:
+        return F.coalesce(F.size(column), F.lit(0)).cast("int")
+
+    # differing copies give one row per id with the smallest counts
+    per_id = reports.groupBy("id").agg(
+        (F.min(_digest()) != F.max(_digest())).alias("_differ"), F.bool_or(F.col("qa").isNull()).alias("_no_question"),
+        F.min(size("pre_text") + size("post_text")).alias("n_text"), F.min(size("table")).alias("n_rows"),
+        F.min(size("qa.gold_inds")).alias("n_gold"))
     reason = (
-        F.when(F.col("_copies") > 1, F.lit("duplicate_id"))
-        .when(F.col("table").isNull() | (F.size("table") == 0), F.lit("no_table"))
-        .when(F.col("qa").isNull(), F.lit("no_question"))
-    )
-    # differing copies give one row per id: counts come from any one copy
-    per_id = r.select(
-        "id",
-        reason.alias("reason"),
-        (F.coalesce(F.size("pre_text"), F.lit(0)) + F.coalesce(F.size("post_text"), F.lit(0))).alias("n_text"),
-        F.coalesce(F.size("table"), F.lit(0)).alias("n_rows"),
-        F.coalesce(F.size("qa.gold_inds"), F.lit(0)).alias("n_gold"),
-    )
-    per_id = per_id.groupBy("id").agg(
-        F.max("reason").alias("reason"),
-        F.min("n_text").cast("int").alias("n_text"),
-        F.min("n_rows").cast("int").alias("n_rows"),
-        F.min("n_gold").cast("int").alias("n_gold"),
-    )
-    return per_id.select(
-        "id",
-        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-        "reason",
-        "n_text",
-        "n_rows",
-        "n_gold",
+        F.when(F.col("_differ"), F.lit("duplicate_id"))
+        .when(F.col("n_rows") == 0, F.lit("no_table"))
+        .when(F.col("_no_question"), F.lit("no_question"))
     )
+    status = F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected"))
+    return per_id.select("id", status.alias("status"), reason.alias("reason"), "n_text", "n_rows", "n_gold")
 
 
 def row_sentence(header: Column, row: Column) -> Column:
@@ -135,6 +128,23 @@ def candidates(reports: DataFrame) -> DataFrame:
     )
 
 
+def with_evidence_text(keyed: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add question, n_pre and the text behind each row's kind and idx; keys that the report lacks are dropped.
+
+    ``keyed`` holds a few chosen candidates per report (id, kind, idx, ...), so
+    only their texts are read out of the report's row.
+    """
+    chosen = keyed.groupBy("id").agg(F.collect_list(F.struct(*[c for c in keyed.columns if c != "id"])).alias("_keys"))
+    sentences = F.concat(F.coalesce("pre_text", F.array()), F.coalesce("post_text", F.array()))
+    rows = reports.join(chosen, "id").select(
+        "id", F.col("qa.question").alias("question"), F.size(F.coalesce("pre_text", F.array())).alias("n_pre"),
+        sentences.alias("_sents"), "table", F.explode("_keys").alias("_k")).select("*", "_k.*").drop("_k")
+    row = F.get("table", F.col("idx"))
+    text = F.when(F.col("kind") == "table", row_sentence(F.get("table", 0), row)).otherwise(F.get("_sents", F.col("idx")))
+    held = F.when(F.col("kind") == "table", F.coalesce(F.size("table"), F.lit(0))).otherwise(F.size("_sents"))
+    return rows.filter(F.col("idx") < held).withColumn("text", text).drop("_sents", "table")
+
+
 def gold_keys(reports: DataFrame) -> DataFrame:
     """Distinct gold keys per id, for reports with at least one."""
     g = reports.select("id", F.explode("qa.gold_inds").alias("g"))

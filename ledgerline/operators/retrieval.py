@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.arrays import let
 from ledgerline.functions.hashing import global_position, seeded_hash
 from ledgerline.functions.text import delete_fillers, space_words, strip_ws
 from ledgerline.operators.reports import key_index, key_kind, row_sentence
@@ -27,11 +28,10 @@ FILLER_RUN = "............"
 def first_scores(scores: DataFrame) -> DataFrame:
     """The first score (lowest batch_pos) per (report_id, cand_key), as raw logit_1.
 
-    Partitioning by report_id once serves both this aggregate and the
-    per-report ranking that follows, so the job shuffles a single time.
+    Repeated scores are merged before the shuffle, so a candidate scored very
+    often doesn't reach one task whole.
     """
-    s = scores.select("report_id", "cand_key", "batch_pos", "logit_0", "logit_1").repartition("report_id")
-    first = s.groupBy("report_id", "cand_key").agg(F.min(F.struct("batch_pos", "logit_0", "logit_1")).alias("_f"))
+    first = scores.groupBy("report_id", "cand_key").agg(F.min(F.struct("batch_pos", "logit_0", "logit_1")).alias("_f"))
     return first.select("report_id", "cand_key", F.col("_f.logit_0").alias("logit_0"),
                         F.col("_f.logit_1").alias("score"))
 
@@ -103,14 +103,27 @@ def budget_walk(ordered: DataFrame, start_count: Column, start_words: Column, by
     return df.filter(keep).drop("_n", "_w")
 
 
-def sliding_windows(all_words: Column, size: int, stride: int) -> Column:
-    """Starts 0, stride, ... while start < n - 1; each window's words joined by spaces."""
-    n = F.size(all_words)
-    starts = F.when(n - 1 > 0, F.sequence(F.lit(0), n - 2, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    return F.transform(
-        starts,
-        lambda s: F.struct(s.cast("int").alias("start"), F.array_join(F.slice(all_words, s + 1, size), " ").alias("text")),
-    )
+def window_starts(words: Column, stride: int) -> Column:
+    """Starts 0, stride, ... of windows, while start < n - 1."""
+    n = F.size(words)
+    return F.when(n > 1, F.sequence(F.lit(0), n - 2, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+
+
+def window_text(words: Column, start: Column, size: int) -> Column:
+    return F.array_join(F.slice(words, start + 1, size), " ")
+
+
+def gold_per_window(words: Column, gold: Column, size: int, stride: int) -> Column:
+    """Per window its start and how many of the report's gold texts it contains.
+
+    Windows are cut one at a time inside the row, so overlapping copies of the
+    text are never stored or shuffled.
+    """
+    def count(bound: Column, s: Column) -> Column:
+        return let(window_text(bound, s, size), lambda text: F.struct(
+            s.alias("start"), F.size(F.filter(gold, lambda g: F.contains(text, g["text"]))).alias("n_gold")))
+
+    return let(words, lambda bound: F.transform(window_starts(bound, stride), lambda s: count(bound, s)))
 
 
 def report_full_text(pre: Column, table: Column, post: Column) -> Column:
@@ -198,9 +211,5 @@ def padded_mask(length: Column, max_len: int) -> Column:
     return F.concat(F.array_repeat(F.lit(1), length), F.array_repeat(F.lit(0), F.lit(max_len) - length))
 
 
-def filler_free(c: Column) -> Column:
-    return delete_fillers(c)
-
-
 def has_filler_run(c: Column) -> Column:
     return F.contains(c, F.lit(FILLER_RUN))

@@ -20,6 +20,8 @@ RESULT_METRICS = [
     "val_cross_entropy", "val_accuracy", "val_f1", "test_cross_entropy", "test_accuracy", "test_f1",
 ]
 SETTING = ["dataset", "model", "learning_rate", "batch_size"]
+# Rule name -> (watched metric, patience) of the sentence tasks.
+SINGLE_METRIC_RULES = {"sentiment": ("val_micro_f1", 5), "headline": ("val_macro_f1", 7)}
 
 
 def merge_results(rows: DataFrame) -> DataFrame:
@@ -119,3 +121,23 @@ def stopping_epoch(epochs: DataFrame, patience: int = 7, delta: float = 0.01) ->
     result = let(F.aggregate("h", init, merge), lambda st: F.struct(
         F.coalesce(st["stop"], last).cast("int").alias("stop_epoch"), st["stop"].isNotNull().alias("stopped")))
     return hist.select("run_id", result.alias("r")).select("run_id", "r.stop_epoch", "r.stopped")
+
+
+def single_metric_stop(epochs: DataFrame, metric: str, patience: int) -> DataFrame:
+    """Stop each run once ``patience`` epochs in a row did not beat all earlier values of ``metric``.
+
+    Returns the stopping epoch (the last one if the run never stops) and the
+    best epoch and value up to it, null if no epoch has a value.
+    """
+    by_epoch = Window.partitionBy("run_id").orderBy("epoch")
+    before = F.max("value").over(by_epoch.rowsBetween(Window.unboundedPreceding, -1))
+    rows = epochs.select("run_id", "epoch", F.col(metric).alias("value"), F.row_number().over(by_epoch).alias("place"))
+    rows = rows.withColumn("better", F.col("value").isNotNull() & F.coalesce(F.col("value") > before, F.lit(True)))
+    last_better = F.coalesce(F.max(F.when(F.col("better"), F.col("place"))).over(by_epoch), F.lit(0))
+    rows = rows.withColumn("waited", F.col("place") - last_better)
+    stop = F.min(F.when(F.col("waited") >= patience, F.col("epoch"))).over(Window.partitionBy("run_id"))
+    seen = rows.withColumn("stop", stop).filter(F.col("stop").isNull() | (F.col("epoch") <= F.col("stop")))
+    out = seen.groupBy("run_id").agg(F.max("epoch").cast("int").alias("stop_epoch"), F.max("stop").isNotNull().alias("stopped"),
+                                     F.max(F.when(F.col("better"), F.struct("epoch", "value"))).alias("best"))
+    return out.select("run_id", "stop_epoch", "stopped", F.col("best.epoch").cast("int").alias("best_epoch"),
+                      F.col("best.value").alias("best_value"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import ws_token_count, ws_tokens
 from ledgerline.operators import corpus as C
+from ledgerline.session import work_dir
 from ledgerline.sources.tables import load
-from ledgerline.sources.writers import write_and_reload
+from ledgerline.sources.writers import write_and_reload, write_version
 
 SPECIALS = ("<s>", "</s>")
 
@@ -56,11 +57,23 @@ def corpus_blocks(spark: SparkSession, tables_dir: str, body: int = C.BLOCK_BODY
 def mlm_corpus_blocks(spark: SparkSession, tables_dir: str, body: int = C.BLOCK_BODY, path: str | None = None) -> DataFrame:
     """Fixed 512-token blocks per file, written partitioned by group.
 
-    Writing through Spark's commit protocol with overwrite makes a rerun into
-    the same path replace, not duplicate, the blocks.
+    Each run into the same path writes a new version, so a rerun after a stop
+    replaces the blocks instead of repeating them.
     """
     blocks = corpus_blocks(spark, tables_dir, body)
-    return write_and_reload(blocks, "mlm_blocks", by=["group_name"], path=path)
+    return write_version(blocks, path or work_dir(spark, "mlm_blocks"), by=["group_name"])
+
+
+def corpus_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that share their exact text with another file, with the lowest id and the size of their set.
+
+    Only digests of the texts are compared, and sets are counted before they
+    meet their files, so a text with very many copies stays cheap.
+    """
+    files = _documents(spark, tables_dir).select("file_id", "group_name", "file_path", F.sha2("value", 256).alias("digest"))
+    files = write_and_reload(files, "corpus_digests")
+    sets = files.groupBy("digest").agg(F.min("file_id").alias("first_file_id"), F.count(F.lit(1)).alias("n_files"))
+    return files.join(sets.filter("n_files > 1"), "digest").drop("digest")
 
 
 def mlm_masked_examples(spark: SparkSession, tables_dir: str, p: float = 0.15, seed: int = 0, epoch: int = 0) -> DataFrame:

@@ -2,36 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import runs as R
+from ledgerline.session import work_dir
 from ledgerline.sources.tables import load
-from ledgerline.sources.writers import write_and_reload
+from ledgerline.sources.writers import latest_version, write_and_reload, write_version
 
 
 def merged_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.merge_results(load(spark, tables_dir, "run_results"))
 
 
-def upsert_results(new_rows: DataFrame, table_path: str | None = None, out_path: str | None = None) -> DataFrame:
-    """Merge ``new_rows`` into the results table stored at ``table_path``.
+def upsert_results(new_rows: DataFrame, table: str) -> DataFrame:
+    """Merge ``new_rows`` into the results table kept at ``table`` and return its new version.
 
     The merge rule is a maximum, so applying the same rows again, or rows in
-    any order of batches, leaves the table unchanged.  A new version is
-    written to ``out_path`` (a fresh folder by default) and returned.
+    any order of batches, leaves the table unchanged.
     """
-    spark = new_rows.sparkSession
     cols = [*R.RESULT_KEY, *R.RESULT_METRICS, "written_at"]
-    rows = new_rows.select(*cols)
-    if table_path:
-        rows = spark.read.parquet(table_path).select(*cols).unionByName(rows)
-    return write_and_reload(R.merge_results(rows), "run_results_table", path=out_path)
+    rows, stored = new_rows.select(*cols), latest_version(new_rows.sparkSession, table)
+    return write_version(R.merge_results(rows if stored is None else stored.select(*cols).unionByName(rows)), table)
 
 
-def run_results_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """One row per run setting from all result-file snapshots, stored as a table."""
-    return upsert_results(load(spark, tables_dir, "run_results"), table_path)
+def run_results_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """One row per run setting from all result-file snapshots, merged into the table kept at ``table``."""
+    return upsert_results(load(spark, tables_dir, "run_results"), table or work_dir(spark, "run_results_table"))
 
 
 def result_file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,3 +114,12 @@ def early_stopping_replay(spark: SparkSession, tables_dir: str, patience: int =
     """Epoch at which each logged run would stop under the stance early-stopping rule."""
     epochs = R.dedup_epochs(load(spark, tables_dir, "run_history"))
     return R.stopping_epoch(epochs, patience, delta)
+
+
+def single_metric_stopping(spark: SparkSession, tables_dir: str,
+                           rules: Mapping[str, tuple[str, int]] = R.SINGLE_METRIC_RULES) -> DataFrame:
+    """Where each logged run would stop by each one-metric rule, and which epoch's model would be tested."""
+    epochs = R.dedup_epochs(load(spark, tables_dir, "run_history"))
+    found = [R.single_metric_stop(epochs, metric, patience).select(F.lit(rule).alias("rule"), "*")
+             for rule, (metric, patience) in rules.items()]
+    return reduce(DataFrame.unionByName, found)

@@ -1,9 +1,10 @@
 """Program generator targets: encode gold programs as ids and decode scores back.
 
-A target id is an operation or control token (14), a constant (30), or the
-position of an operand in the generator input.  Encoding joins each
-question's gold program tokens with the operands found in its input;
-decoding takes, per position, the best-scoring option up to the first 'EOF'.
+A target id is an operation or control token (14), a constant (30), or 44 plus
+the word position of an operand in the generator input.  Encoding joins each
+question's gold program tokens with the operands found in its input; decoding
+takes, per position, the best-scoring option up to the first 'EOF', on request
+only from the options that a well-formed program can have there.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.arrays import let
 from ledgerline.functions.numbers import number_or_percent
+from ledgerline.functions.text import space_words
 from ledgerline.operators.arithmetic import flat_steps
 from ledgerline.operators.metrics import argmax_first
-from ledgerline.plans.retrieval import _question_reports, operand_extraction
+from ledgerline.plans.retrieval import _question_reports, generator_input_rows, operand_extraction
 
 # Control and operation tokens of the generator, in id order (ids 0-13).
 OPERATION_TOKENS = [
@@ -40,79 +43,101 @@ def program_tokens(program: Column) -> Column:
     return F.concat(body, F.array(F.lit("EOF")))
 
 
-def encode_tokens(tokens: Column, operands: Column, max_len: int = MAX_PROGRAM) -> Column:
+def encode_tokens(tokens: Column, operands: Column) -> Column:
     """Token ids: reserved index, else the first operand equal in text, else equal in value.
 
-    Unresolvable tokens get NULL; ``operands`` is an array of operand texts.
+    ``operands`` holds an operand text or null per word of the input, so an
+    operand's id tells where it stands.  Unresolvable tokens get null.
     """
     reserved = F.array(*[F.lit(t) for t in RESERVED])
-    n_res = len(RESERVED)
 
-    def one(t: Column) -> Column:
-        r = F.array_position(reserved, t)
-        by_text = F.array_position(operands, t)
-        vals = F.transform(operands, lambda o: number_or_percent(o))
-        by_value = F.array_position(vals, number_or_percent(t))
-        return (
-            F.when(r > 0, r - 1)
-            .when(by_text > 0, by_text - 1 + n_res)
-            .when(F.coalesce(by_value, F.lit(0)) > 0, by_value - 1 + n_res)
-        ).cast("int")
+    def ids(values: Column) -> Column:
+        def one(t: Column) -> Column:
+            places = [F.array_position(operands, t), F.array_position(values, number_or_percent(t))]
+            known = F.when(F.array_position(reserved, t) > 0, F.array_position(reserved, t) - 1)
+            for place in places:
+                known = F.coalesce(known, F.when(place > 0, place - 1 + len(RESERVED)))
+            return known.cast("int")
 
-    return F.transform(F.slice(tokens, 1, max_len), one)
+        return F.transform(tokens, one)
+
+    return let(F.transform(operands, number_or_percent), ids)
+
+
+def positioned_operands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question an array with one entry per input word: the operand that starts there, else null.
+
+    A row label stands at the word in which it first occurs.  Where several
+    operands start at one word, numbers come before labels.
+    """
+    inputs = generator_input_rows(spark, tables_dir).filter("mode = 'gold'").select("id", "input_text")
+    found = operand_extraction(spark, tables_dir).join(inputs, "id")
+    before = F.substring(F.col("input_text"), F.lit(1), F.instr(F.col("input_text"), F.col("operand")) - 1)
+    found = found.withColumn("place", F.coalesce("position", F.size(space_words(before)) - 1))
+    found = found.groupBy("id", "place").agg(F.min_by("operand", "ordinal").alias("operand"))
+    found = found.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("place", "operand"))).alias("at"))
+    last = F.coalesce(F.array_max(F.map_keys("at")), F.lit(-1))
+    words = F.greatest(F.size(space_words("input_text")), last + 1)
+    return inputs.join(found, "id", "left").select(
+        "id", F.transform(F.sequence(F.lit(0), words - 1), lambda i: F.try_element_at(F.col("at"), i)).alias("operands"))
 
 
 def program_target_encoding(spark: SparkSession, tables_dir: str, max_len: int = MAX_PROGRAM,
                             training: bool = True) -> DataFrame:
     """Gold program tokens as target ids, with option and program masks.
 
-    Training drops questions with an operand that cannot be resolved from
-    the input (for example one cut off by truncation).
+    The option mask is 0 at input words that are no operand.  ``resolved`` is
+    false if an operand isn't in the input or the program is longer than
+    ``max_len``; training drops such questions.
     """
-    ops = operand_extraction(spark, tables_dir).groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "operand"))).alias("_o")
-    )
     reps = _question_reports(spark, tables_dir).filter(F.col("qa.program").isNotNull()).select(
         "id", program_tokens(F.col("qa.program")).alias("tokens")
     )
-    j = reps.join(ops, "id", "left").select(
-        "id", "tokens", F.coalesce(F.transform("_o", lambda o: o["operand"]), F.array().cast("array<string>")).alias("operands")
-    )
-    j = j.withColumn("target_ids", encode_tokens(F.col("tokens"), F.col("operands"), max_len))
+    rows = reps.join(positioned_operands(spark, tables_dir), "id").withColumn(
+        "target_ids", encode_tokens(F.col("tokens"), F.col("operands")))
     n = F.size("target_ids")
-    out = j.select(
+    out = rows.select(
         "id", "tokens", "operands", "target_ids",
-        F.forall("target_ids", lambda x: x.isNotNull()).alias("resolved"),
-        F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), F.lit(max_len) - n)).alias("program_mask"),
-        F.array_repeat(F.lit(1), F.lit(len(RESERVED)) + F.size("operands")).alias("option_mask"),
+        (F.forall("target_ids", lambda x: x.isNotNull()) & (n <= max_len)).alias("resolved"),
+        F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), F.greatest(F.lit(max_len) - n, F.lit(0)))).alias("program_mask"),
+        F.concat(F.array_repeat(F.lit(1), len(RESERVED)), F.transform("operands", lambda o: o.isNotNull().cast("int"))).alias("option_mask"),
     )
     return out.filter("resolved") if training else out
 
 
-def decode_targets(scores: DataFrame) -> DataFrame:
-    """Per example: tokens of the argmax option per position up to the first 'EOF'.
+def decode_options(scores: DataFrame, by_position: bool = False) -> DataFrame:
+    """Per example the tokens of the best option per position up to the first 'EOF'.
 
     ``scores``: id, logits (array<array<double>>, positions x options) and
-    operands (array<string>), the texts behind option ids past the reserved
-    ones.  Also returns the summed negative log-probability of the choices.
+    options, the text of each option; the first 14 are ``OPERATION_TOKENS``.
+    The earliest option wins a tie.  With ``by_position`` a program can only
+    repeat operation or end, operand, operand, ')'.  Also returns the summed
+    negative log-probability of the choices among the options allowed.
     """
-    reserved = F.array(*[F.lit(t) for t in RESERVED])
-    n_res = len(RESERVED)
-    j = scores
-
-    def lse(v: Column) -> Column:
-        m = F.array_max(v)
-        return m + F.log(F.aggregate(v, F.lit(0.0), lambda a, x: a + F.exp(x - m)))
-
-    picks = F.transform("logits", lambda v: F.struct(argmax_first(v).alias("k"), (lse(v) - F.array_max(v)).alias("nll")))
-    j = j.withColumn("_p", picks)
-    eof = F.array_position(F.transform("_p", lambda p: p["k"]), F.lit(0))
-    kept = F.when(eof > 0, F.slice("_p", 1, eof.cast("int"))).otherwise(F.col("_p"))
-    tokens = F.transform(kept, lambda p: F.when(p["k"] < n_res, F.get(reserved, p["k"])).otherwise(
-        F.get(F.col("operands"), p["k"] - n_res)))
-    extra = [c for c in scores.columns if c not in ("id", "logits", "operands")]
-    return j.select(
-        "id", tokens.alias("tokens"),
-        F.aggregate(kept, F.lit(0.0), lambda a, p: a + p["nll"]).alias("neg_log_prob"),
-        *extra,
-    )
+    n_ops = len(OPERATION_TOKENS)
+
+    def best(v: Column, first: int, count: Column) -> Column:
+        return let(F.slice(v, first + 1, count), lambda a: let(F.array_max(a), lambda top: F.struct(
+            (argmax_first(a) + first).alias("k"),
+            F.log(F.aggregate(a, F.lit(0.0), lambda s, x: s + F.exp(x - top))).alias("nll"))))
+
+    def pick(v: Column, p: Column) -> Column:
+        if not by_position:
+            return best(v, 0, F.size(v))
+        return (F.when(p % 4 == 0, best(v, 0, F.lit(n_ops)))
+                .when(p % 4 == 3, best(v, OPERATION_TOKENS.index(")"), F.lit(1)))
+                .otherwise(best(v, n_ops, F.size(v))))
+
+    rows = scores.withColumn("_p", F.transform("logits", pick))
+    eof = F.array_position(F.transform("_p", lambda p: p["k"]), F.lit(OPERATION_TOKENS.index("EOF")))
+    rows = rows.withColumn("_p", F.when(eof > 0, F.slice("_p", 1, eof.cast("int"))).otherwise(F.col("_p")))
+    extra = [c for c in scores.columns if c not in ("id", "logits", "options")]
+    return rows.select(
+        "id", F.transform("_p", lambda p: F.get("options", p["k"])).alias("tokens"),
+        F.aggregate("_p", F.lit(0.0), lambda a, p: a + p["nll"]).alias("neg_log_prob"), *extra)
+
+
+def decode_targets(scores: DataFrame, by_position: bool = False) -> DataFrame:
+    """``decode_options`` for ids as encoded here: the reserved tokens, then ``operands`` by input word."""
+    options = F.concat(F.array(*[F.lit(t) for t in RESERVED]), F.col("operands"))
+    return decode_options(scores.withColumn("options", options).drop("operands"), by_position)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.arrays import let
+from ledgerline.functions.hashing import seeded_hash
 from ledgerline.functions.numbers import decimal_or_null
-from ledgerline.functions.text import delete_fillers, space_words, strip_ws
+from ledgerline.functions.text import code_point_pieces, delete_fillers, space_words, strip_ws
 from ledgerline.operators import retrieval as RT
 from ledgerline.operators.metrics import softmax_cross_entropy
 from ledgerline.operators.reports import (
@@ -19,6 +23,7 @@ from ledgerline.operators.reports import (
     row_sentence,
     validate_reports,
     with_copy_count,
+    with_evidence_text,
 )
 from ledgerline.sources.tables import load
 from ledgerline.sources.writers import write_and_reload, write_dataset
@@ -84,14 +89,11 @@ def retriever_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _top_items(spark: SparkSession, tables_dir: str):
     """Top-5 evidence with candidate text and reading-order key, plus question reports."""
     reps = _question_reports(spark, tables_dir)
-    cands = candidates(reps).select("id", "cand_key", "text")
     top = ranked_evidence(spark, tables_dir).filter("in_top").select(
         F.col("report_id").alias("id"), "cand_key", "kind", "idx", "score", "rank"
     )
-    scored_ids = top.select("id").distinct()
-    top = top.join(cands, ["id", "cand_key"])
     meta = reps.select("id", F.col("qa.question").alias("question"), F.size("pre_text").alias("n_pre"))
-    return top.join(meta, "id"), meta, scored_ids
+    return with_evidence_text(top, reps), meta, top.select("id").distinct()
 
 
 def _finish(items: DataFrame, meta: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -139,12 +141,10 @@ def train_context_with_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def context_by_kind(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """For each kind, the best n candidates of that kind in index order, no budget."""
-    reps = _question_reports(spark, tables_dir)
-    cands = candidates(reps).select("id", "cand_key", "text")
     ranked = ranked_evidence(spark, tables_dir).select(F.col("report_id").alias("id"), "cand_key", "kind", "idx", "rank")
-    ranked = ranked.join(cands, ["id", "cand_key"])
     w = Window.partitionBy("id", "kind").orderBy("rank")
-    best = ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+    best = ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+    best = with_evidence_text(best, _question_reports(spark, tables_dir))
     g = best.groupBy("id", "kind").agg(F.array_sort(F.collect_list(F.struct("idx", "cand_key", "text"))).alias("_it"))
     return g.select(
         "id", "kind",
@@ -158,48 +158,54 @@ def _full_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reps.select("id", "qa", RT.report_full_text(F.col("pre_text"), F.col("table"), F.col("post_text")).alias("raw_text"))
 
 
-def _windows(texts: DataFrame, size: int, stride: int) -> DataFrame:
-    words = texts.withColumn("_words", space_words(delete_fillers(F.col("raw_text"))))
-    n = F.size("_words")
-    starts = F.when(n - 1 > 0, F.sequence(F.lit(0), n - 2, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    exploded = words.select("id", "_words", F.explode(starts).alias("start"))
-    return exploded.select(
-        "id", F.col("start").cast("int"), F.array_join(F.slice("_words", F.col("start") + 1, size), " ").alias("text")
-    )
+def _passage_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _full_texts(spark, tables_dir).withColumn("words", space_words(delete_fillers(F.col("raw_text"))))
 
 
 def sliding_passages(spark: SparkSession, tables_dir: str, size: int = 200, stride: int = 30) -> DataFrame:
     """Overlapping fixed-size word windows over each report's full text."""
-    return _windows(_full_texts(spark, tables_dir), size, stride)
+    rows = _passage_words(spark, tables_dir).select("id", "words", F.explode(RT.window_starts(F.col("words"), stride)).alias("start"))
+    return rows.select("id", "start", RT.window_text(F.col("words"), F.col("start"), size).alias("text"))
 
 
 def passage_coverage(spark: SparkSession, tables_dir: str, size: int = 200, stride: int = 30,
                      training: bool = False) -> DataFrame:
     """Gold sentences contained in each window, positive windows and the share of covered questions."""
-    texts = _full_texts(spark, tables_dir).cache()
-    wins = _windows(texts, size, stride)
-    gold = texts.select("id", F.explode("qa.gold_inds").alias("g")).select("id", F.col("g.text").alias("gtext"))
-    n_gold = texts.select("id", F.coalesce(F.size("qa.gold_inds"), F.lit(0)).alias("n_gold_total"))
-    hits = wins.join(gold, "id").filter(F.contains(F.col("text"), F.col("gtext"))).groupBy("id", "start").agg(
-        F.count(F.lit(1)).alias("n_gold")
-    )
-    cov = wins.join(hits, ["id", "start"], "left").join(n_gold, "id").select(
-        "id", "start", F.coalesce("n_gold", F.lit(0)).cast("int").alias("n_gold"), "n_gold_total"
-    )
-    cov = cov.withColumn("positive", F.col("n_gold") == F.col("n_gold_total"))
-    per_id = cov.groupBy("id").agg(F.bool_or("positive").alias("_covered"))
-    with_qa = texts.filter(F.col("qa").isNotNull()).select("id")
-    share = with_qa.join(per_id, "id", "left").agg(
-        F.avg(F.coalesce(F.col("_covered"), F.lit(False)).cast("double")).alias("covered_share")
-    )
-    out = cov
-    if training:
-        clean = texts.filter(~RT.has_filler_run(F.col("raw_text"))).select("id")
-        keep = per_id.filter("_covered").select("id").join(clean, "id")
-        out = out.join(keep, "id", "left_semi")
+    gold = F.coalesce("qa.gold_inds", F.array())
+    rows = _passage_words(spark, tables_dir).select(
+        "id", F.col("qa").isNotNull().alias("asked"), RT.has_filler_run(F.col("raw_text")).alias("filler"),
+        F.size(gold).alias("n_all"), RT.gold_per_window(F.col("words"), gold, size, stride).alias("windows"))
+    rows = rows.withColumn("covered", F.exists("windows", lambda w: w["n_gold"] == F.col("n_all")))
+    rows = write_and_reload(rows, "passage_coverage")
     # one scalar for the whole table, attached to every row
-    share_value = share.collect()[0]["covered_share"]
-    return out.select("id", "start", "n_gold", "positive", F.lit(share_value).cast("double").alias("covered_share"))
+    share = rows.filter("asked").agg(F.avg(F.col("covered").cast("double"))).first()[0]
+    if training:
+        rows = rows.filter("covered and not filler")
+    return rows.select("id", "n_all", F.explode("windows").alias("w")).select(
+        "id", "w.start", "w.n_gold", (F.col("w.n_gold") == F.col("n_all")).alias("positive"),
+        F.lit(share).cast("double").alias("covered_share"))
+
+
+def sliding_window_inputs(spark: SparkSession, tables_dir: str, size: int = 200, stride: int = 30, seed: int = 0,
+                          path: str | None = None) -> DataFrame:
+    """Generator input from one window per question, written as a table.
+
+    The window is drawn at random from those that hold all gold evidence; if
+    there is none, it is the first of those that hold most.
+    """
+    gold = F.coalesce("qa.gold_inds", F.array())
+    rows = _passage_words(spark, tables_dir).filter(F.col("qa").isNotNull()).select(
+        "id", F.col("qa.question").alias("question"), F.size(gold).alias("n_all"), "words",
+        RT.gold_per_window(F.col("words"), gold, size, stride).alias("windows")).filter(F.size("windows") > 0)
+    positive = F.filter("windows", lambda w: w["n_gold"] == F.col("n_all"))
+    fullest = F.filter("windows", lambda w: w["n_gold"] == F.array_max(F.transform("windows", lambda v: v["n_gold"])))
+    drawn = let(positive, lambda p: F.when(F.size(p) > 0, F.get(p, F.pmod(
+        seeded_hash(F.lit(seed), "id"), F.greatest(F.size(p), F.lit(1))).cast("int"))).otherwise(F.get(fullest, 0)))
+    rows = rows.withColumn("w", drawn)
+    context = strip_ws(delete_fillers(strip_ws(RT.window_text(F.col("words"), F.col("w.start"), size))))
+    out = rows.select("id", "w.start", "w.n_gold", (F.col("w.n_gold") == F.col("n_all")).alias("positive"),
+                      F.concat("question", F.lit(" [SEP] "), context).alias("input_text"))
+    return write_and_reload(out, "sliding_window_inputs", path=path)
 
 
 def _gold_input(reps: DataFrame) -> DataFrame:
@@ -230,6 +236,26 @@ def generator_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generator_input_rows(spark, tables_dir)
 
 
+SPECIAL_PIECES = ("[CLS]", "[SEP]", "[PAD]", "[UNK]", "[MASK]")
+
+
+def generator_input_pieces(spark: SparkSession, tables_dir: str, special: Sequence[str] = SPECIAL_PIECES,
+                           tokenizer: Callable[[Column], Column] = code_point_pieces) -> DataFrame:
+    """Words of every generator input and their pieces with offsets; both tables are written."""
+    def pieces(word: Column) -> Column:
+        bracketed = word.startswith("[") & word.endswith("]")
+        return F.when(bracketed, F.array(F.when(word.isin(*special), word).otherwise(F.lit("[UNK]")))).otherwise(tokenizer(word))
+
+    words = generator_input_rows(spark, tables_dir).select(
+        "id", "mode", F.transform(space_words("input_text"), lambda w, i: F.struct(
+            i.alias("word_idx"), w.alias("word"), pieces(w).alias("pieces"))).alias("words"))
+    words = write_and_reload(words, "generator_input_words")
+    rows = F.flatten(F.transform("words", lambda w: F.transform(w["pieces"], lambda p, i: F.struct(
+        w["word_idx"].alias("word_idx"), i.alias("piece_idx"), w["word"].alias("word"), p.alias("piece")))))
+    out = words.select("id", "mode", F.posexplode(rows).alias("offset", "p"))
+    return write_and_reload(out.select("id", "mode", "p.*", "offset"), "generator_input_pieces")
+
+
 def operand_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbers of each gold-mode generator input with word positions, then row labels found in it."""
     inputs = generator_input_rows(spark, tables_dir).filter(F.col("mode") == "gold")

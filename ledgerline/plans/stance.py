@@ -43,3 +43,9 @@ def labeller_reply_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reply_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of decoded replies per dataset and seed."""
     return M.classification_report(decoded_replies(spark, tables_dir), "true_label", "pred", ["dataset", "seed"])
+
+
+def reply_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies per dataset, seed, gold label and decoded label."""
+    rows = decoded_replies(spark, tables_dir).withColumnRenamed("pred", "decoded_label")
+    return rows.groupBy("dataset", "seed", "true_label", "decoded_label").agg(F.count(F.lit(1)).alias("n_replies"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import work_dir
 
@@ -44,3 +44,36 @@ def write_and_reload(df: DataFrame, name: str, by: Sequence[str] = (), path: str
     target = write_dataset(df, name, by=by, path=path)
     # the written schema is known, so an empty result (no part files) reads back too
     return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+    """Version numbers below ``table`` (any Hadoop file system) and whether each was written to its end."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            found[int(name[2:])] = fs.exists(hadoop.Path(status.getPath(), "_SUCCESS"))
+    return found
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[int]:
+    return sorted(v for v, done in _versions(spark, table).items() if done)
+
+
+def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of a table kept in versions, or None."""
+    complete = complete_versions(spark, table)
+    return spark.read.parquet(f"{table}/v={complete[-1]}") if complete else None
+
+
+def write_version(df: DataFrame, table: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the next version of ``table`` and return it.
+
+    Nothing is replaced: readers see the version before until this one is
+    complete, and a run that was stopped leaves a version that no one reads.
+    """
+    version = max(_versions(df.sparkSession, table), default=-1) + 1
+    return write_and_reload(df, table, by=by, path=f"{table}/v={version}")

@@ -25,6 +25,7 @@ from ledgerline.operators.retrieval import rank_scores
 from ledgerline.operators.stance import NEUTRAL, decode_reply
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import SCHEMAS
+from ledgerline.sources.writers import complete_versions, latest_version
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,28 +49,6 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     return reader.parquet(source)
 
 
-def _fs_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the versions written under ``root`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _fs_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
-
-
 def run_versioned(stream: DataFrame, root: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame],
                   output_mode: str = "complete") -> None:
     """Run ``stream`` to the end of the available input, writing ``finish(batch)`` as version b."""
@@ -192,7 +171,7 @@ def document_ingest_stream(spark: SparkSession, source: str, root: str | None =
 
 def document_table(spark: SparkSession, root: str) -> DataFrame:
     """The ingested documents: one row per file_id, its latest modified_at copy."""
-    versions = _fs_versions(spark, root)
+    versions = complete_versions(spark, root)
     if not versions:
         raise ValueError(f"no ingested batches under {root}")
     all_rows = spark.read.parquet(*[f"{root}/v={v}" for v in versions])

@@ -158,21 +158,25 @@ def _full_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reps.select("id", "qa", RT.report_full_text(F.col("pre_text"), F.col("table"), F.col("post_text")).alias("raw_text"))
 
 
-def _passage_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _full_texts(spark, tables_dir).withColumn("words", space_words(delete_fillers(F.col("raw_text"))))
+def _with_words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("words", space_words(delete_fillers(F.col("raw_text"))))
+
+
+def _windows(texts: DataFrame, size: int, stride: int) -> DataFrame:
+    rows = _with_words(texts).select("id", "words", F.explode(RT.window_starts(F.col("words"), stride)).alias("start"))
+    return rows.select("id", "start", RT.window_text(F.col("words"), F.col("start"), size).alias("text"))
 
 
 def sliding_passages(spark: SparkSession, tables_dir: str, size: int = 200, stride: int = 30) -> DataFrame:
     """Overlapping fixed-size word windows over each report's full text."""
-    rows = _passage_words(spark, tables_dir).select("id", "words", F.explode(RT.window_starts(F.col("words"), stride)).alias("start"))
-    return rows.select("id", "start", RT.window_text(F.col("words"), F.col("start"), size).alias("text"))
+    return _windows(_full_texts(spark, tables_dir), size, stride)
 
 
 def passage_coverage(spark: SparkSession, tables_dir: str, size: int = 200, stride: int = 30,
                      training: bool = False) -> DataFrame:
     """Gold sentences contained in each window, positive windows and the share of covered questions."""
     gold = F.coalesce("qa.gold_inds", F.array())
-    rows = _passage_words(spark, tables_dir).select(
+    rows = _with_words(_full_texts(spark, tables_dir)).select(
         "id", F.col("qa").isNotNull().alias("asked"), RT.has_filler_run(F.col("raw_text")).alias("filler"),
         F.size(gold).alias("n_all"), RT.gold_per_window(F.col("words"), gold, size, stride).alias("windows"))
     rows = rows.withColumn("covered", F.exists("windows", lambda w: w["n_gold"] == F.col("n_all")))
@@ -194,7 +198,7 @@ def sliding_window_inputs(spark: SparkSession, tables_dir: str, size: int = 200,
     there is none, it is the first of those that hold most.
     """
     gold = F.coalesce("qa.gold_inds", F.array())
-    rows = _passage_words(spark, tables_dir).filter(F.col("qa").isNotNull()).select(
+    rows = _with_words(_full_texts(spark, tables_dir)).filter(F.col("qa").isNotNull()).select(
         "id", F.col("qa.question").alias("question"), F.size(gold).alias("n_all"), "words",
         RT.gold_per_window(F.col("words"), gold, size, stride).alias("windows")).filter(F.size("windows") > 0)
     positive = F.filter("windows", lambda w: w["n_gold"] == F.col("n_all"))

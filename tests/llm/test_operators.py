@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm.chat import format_conversations, loss_text, read_turns, training_text
 from ledgerline.llm.components import connected_components
@@ -151,3 +152,12 @@ def test_models_on_held_out_rows(spark, docs, none):
     assert odd[5].lang_pred == odd[7].lang_pred == "und" and odd[5].rejected
     assert score_texts(docs, remainder("doc_id", 7) == 2).count() == docs.count()
     assert score_toxicity(none, toxic.limit(0)).count() == 0 and score_texts(none, remainder("doc_id", 7) == 2).count() == 0
+
+
+def test_language_model_learns_from_every_text(spark):
+    """Only one of 6,000 texts shows that two words take turns."""
+    turns = random.Random(3).choices(["ping", "pong"], k=200)
+    texts = ["ping pong " * 100, " ".join(turns), *["some other words"] * 6000, "ping pong " * 20000]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(made, F.col("doc_id") < 2).filter("held_out").collect()}
+    assert found[0] > found[1] + 20

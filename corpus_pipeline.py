@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies; rows without an id stay."""
-    dropped = group_near_copies(docs, similarity=0.85).filter(~F.col("kept")).select("doc_id").distinct()
+    dropped = group_near_copies(docs, similarity=0.8).filter(~F.col("kept")).select("doc_id").distinct()
     dropped = write_and_reload(dropped, "dropped_copies")
     few = dropped.count() <= MAX_SHARED_IDS
     return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(*docs.columns)

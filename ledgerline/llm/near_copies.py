@@ -29,12 +29,9 @@ from ledgerline.sources.writers import write_and_reload
 RETAINED, LISTED = 192, 40
 """A sketch holds the upper halves of so many of the smallest hashes; the first ones are kept whole for the inverted lists."""
 
-SHORT_SET = 13
-"""Sets up to this size are listed by runs of three values, sets from one below it by runs of four.
+LONGEST_RUN = 4
+"""Inverted lists stand for runs of at most so many neighbouring sketch values."""
 
-If at most 15 of 100 values of a union are not shared, three shared values follow
-one another in any union of 7 or more, and four in any of 14 or more.
-"""
 MARGIN = 3.0
 """Standard errors by which an estimate may be wrong: nearer to the similarity sought, full sets decide."""
 
@@ -42,6 +39,26 @@ END = np.uint32(0xFFFFFFFF)
 MAX_SHARED_IDS = 5_000_000
 
 
+def run_lengths(similarity: float) -> list[tuple[int, int, int | None]]:
+    """Lengths of the runs to list, each with the least and the largest size of the sets that it is for.
+
+    If d values of a union of u are not shared, the others form at most d + 1 runs, so
+    the longest has (u - d) / (d + 1) values or more.  Sets are listed by every length
+    that a union they may belong to needs.
+    """
+    percent, far = round(similarity * 100), 1000
+    apart = [u * (100 - percent) // 100 for u in range(far)]
+    sure = [-(-(u - d) // (d + 1)) for u, d in enumerate(apart)]
+    smallest = next((u for u, d in enumerate(apart) if d), far)  # smaller unions are of equal sets
+    found, above = [], None
+    for length in range(min(LONGEST_RUN, sure[-1]), 0, -1):
+        start = max(smallest, 1 + max(u for u in range(far) if sure[u] < length))
+        if above is None or start < above:
+            found.append((length, -(-start * percent // 100), above and above - 1))
+            above = start
+    return found
+
+
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     _, _, hashes, offsets = find_words(*text_bytes(column), SPACED)
@@ -144,8 +161,10 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
             F.xxhash64(F.slice("first", i, length)).alias("key"), (i - 1).alias("at_run"), F.lit(length).alias("length")))
 
     none = F.array().cast("array<struct<key: bigint, at_run: int, length: int>>")
-    keys = F.concat(F.when(F.col("n_shingles").between(3, SHORT_SET), runs(3)).otherwise(none),
-                    F.when(F.col("n_shingles") >= SHORT_SET - 1, runs(4)).otherwise(none))
+    size = F.col("n_shingles")
+    keys = F.concat(*[
+        F.when((size >= max(least, length)) & (F.lit(True) if most is None else size <= most), runs(length)).otherwise(none)
+        for length, least, most in run_lengths(similarity)])
     listed = classes.select("set_id", F.explode(keys).alias("run")).select("set_id", "run.*")
     shared = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     # only members of lists of two and more get their sketch sent along with the key

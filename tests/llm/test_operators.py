@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_copies
 from ledgerline.llm.chat import format_conversations, loss_text, read_turns, training_text
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.exact_copies import group_exact_copies
@@ -15,7 +16,7 @@ from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.languages import identify_languages
 from ledgerline.llm.letters import remainder
 from ledgerline.llm.mixing import mix_sources, training_order
-from ledgerline.llm.near_copies import group_near_copies
+from ledgerline.llm.near_copies import group_near_copies, run_lengths
 from ledgerline.llm.overlaps import mark_overlaps
 from ledgerline.llm.passages import remove_repeated_passages
 from ledgerline.llm.token_files import read_token_files, write_token_files
@@ -161,3 +162,18 @@ def test_language_model_learns_from_every_text(spark):
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.score for r in score_texts(made, F.col("doc_id") < 2).filter("held_out").collect()}
     assert found[0] > found[1] + 20
+
+
+def test_short_near_copies_at_the_similarity_asked_for(spark):
+    """Texts of four and five shingles that share four."""
+    texts = [prose(i, 9) for i in range(40)]
+    rows = [(2 * i + k, t if k else t.rsplit(" ", 1)[0]) for i, t in enumerate(texts) for k in (0, 1)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in group_near_copies(made, similarity=0.8).collect())
+    assert run_lengths(0.8) == [(4, 13, None), (3, 5, 15), (2, 4, 5)] and run_lengths(0.85) == [(4, 7, None), (3, 6, 7)]
+
+
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    text = prose(1, 49)  # 45 shingles, of which the shorter text has 37
+    made = spark.createDataFrame([(1, text), (2, " ".join(text.split()[:41]))], "doc_id long, text string")
+    assert [r.doc_id for r in keep_one_of_near_copies(spark, made, "").collect()] == [1]

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.divergence import source_divergence
 from ledgerline.llm.exact_copies import group_exact_copies
 from ledgerline.llm.language_model import score_texts
 from ledgerline.llm.languages import identify_languages
@@ -16,6 +17,7 @@ from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_copies import group_near_copies
 from ledgerline.llm.overlaps import mark_overlaps
 from ledgerline.llm.passages import remove_repeated_passages
+from ledgerline.llm.pieces import decode_pieces, encode_pieces
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.session import work_dir
@@ -97,3 +99,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a language model learnt from six sevenths of them."""
     return score_texts(load(spark, tables_dir, "documents"), remainder("doc_id", 7) == 2)
+
+
+def source_word_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence(load(spark, tables_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them.
+
+    ``model`` is a file in the folder that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], model), "rb") as f:
+        content = f.read()
+    decoded = decode_pieces(encode_pieces(load(spark, tables_dir, "documents"), content, carry=["doc_id"]), content)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

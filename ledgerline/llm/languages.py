@@ -15,21 +15,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.letters import gram_slots, labelled_sample, letter_bytes, sums
+from ledgerline.llm.letters import gram_slots, labelled_sample, letter_bytes, restored, sums
 from ledgerline.llm.words import other_columns, slices
 
 BITS, LONGEST, WIDTH = 13, 4, 16
 UNKNOWN = "und"
 
 
-def averaged_grams(texts: list[str]) -> np.ndarray:
-    """Per text the share of each slot among its n-grams."""
-    out = np.zeros((len(texts), 1 << BITS), np.float32)
-    for i, text in enumerate(texts):
-        letters, first, last = letter_bytes(pa.array([text], pa.string()))
-        for slots in gram_slots(letters, LONGEST, BITS)[1:]:
-            out[i] += np.bincount(slots[first[0] : last[0]], minlength=1 << BITS)
-    return out / np.maximum(out.sum(axis=1, keepdims=True), 1)
+def averaged_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of a text's n-grams and each one's share of them."""
+    letters, first, last = letter_bytes(pa.array([text], pa.string()))
+    grams = np.concatenate([slots[first[0] : last[0]] for slots in gram_slots(letters, LONGEST, BITS)[1:]])
+    slots, times = np.unique(grams, return_counts=True)
+    return slots.astype(np.uint16), (times / max(1, len(grams))).astype(np.float32)
+
+
+def dense(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A few texts as rows with a column for each slot."""
+    out = np.zeros((len(rows), 1 << BITS), np.float32)
+    for row, (slots, shares) in zip(out, rows):
+        row[slots] = shares
+    return out
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -52,7 +58,7 @@ class LanguageModel:
         self.langs = sorted(set(langs))
         truth = np.searchsorted(self.langs, langs)
         held = np.arange(len(texts)) % 5 == 0  # for calibration
-        x, y = averaged_grams([*texts, *(extract(t, rng) for t in texts)]), np.tile(truth, 2)
+        x, y = [averaged_grams(t) for t in (*texts, *(extract(t, rng) for t in texts))], np.tile(truth, 2)
         learnt, tried = np.flatnonzero(~np.tile(held, 2)), np.flatnonzero(np.tile(held, 2))
         table = rng.normal(0, 0.1, (1 << BITS, WIDTH)).astype(np.float32)
         weight, bias = rng.normal(0, 0.1, (WIDTH, len(self.langs))).astype(np.float32), np.zeros(len(self.langs), np.float32)
@@ -60,21 +66,21 @@ class LanguageModel:
             order, step = rng.permutation(learnt), rate * (1 - epoch / epochs)
             for at in range(0, len(order), batch):
                 some = order[at : at + batch]
-                mean = x[some] @ table
+                share = dense([x[i] for i in some])
+                mean = share @ table
                 error = softmax(mean @ weight + bias)
                 error[np.arange(len(some)), y[some]] -= 1
                 error /= len(some)
-                slots = np.flatnonzero(x[some].any(axis=0))
-                table[slots] -= step * (x[some][:, slots].T @ (error @ weight.T))
+                slots = np.flatnonzero(share.any(axis=0))
+                table[slots] -= step * (share[:, slots].T @ (error @ weight.T))
                 weight -= step * 0.05 * (mean.T @ error)
                 bias -= step * 0.01 * error.sum(axis=0)
         self.scores, self.bias = table @ weight, bias
-        raw, y = x[tried] @ self.scores + bias, y[tried]
+        raw, y = np.stack([x[i][1] @ self.scores[x[i][0]] for i in tried]) + bias, y[tried]
         loss = {t: -np.log(softmax(raw / t)[np.arange(len(y)), y] + 1e-12).mean() for t in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)}
         self.heat = min(loss, key=loss.get)
         sure = softmax(raw[: held.sum()] / self.heat).max(axis=1)
-        # all but one in a thousand texts like those learnt are accepted, and whatever is likelier than not
-        self.least = float(min(0.5, np.quantile(sure, 0.001)))
+        self.least = float(np.quantile(sure, 0.001))  # all but one in a thousand texts like those learnt are accepted
 
 
 def identify_languages(
@@ -86,16 +92,17 @@ def identify_languages(
     ``labels`` (doc_id, label).  Null texts and texts without a letter are
     ``und`` with score 0.  They are rejected, and so are texts whose probability
     is below the calibrated limit.  Without any label all texts are ``und``.
+    Repeated rows get equal results.
     ``carry`` names the columns to return (all by default); namesakes of the new
     columns are replaced.
     """
     new = ["lang_pred", "score", "rejected"]
     kept = [c for c in (carry or docs.columns) if c in other_columns(docs, new)]
     texts, langs, _ = labelled_sample(docs.withColumnRenamed(text, "text"), labels, per_language)
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(texts, langs) if texts else None)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(LanguageModel(texts, langs)) if texts else None)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = restored(LanguageModel, shared.value) if shared.value else None
         for batch in slices(batches, text, 1 << 20):
             column = batch.column(text).fill_null("")
             lettered = pc.match_substring_regex(column, r"\p{L}").to_numpy(zero_copy_only=False)

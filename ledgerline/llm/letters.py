@@ -40,6 +40,17 @@ def gram_slots(letters: np.ndarray, longest: int, bits: int) -> list[np.ndarray]
     return out
 
 
+def restored(kind: type, state: dict) -> object:
+    """An object with the given attributes.
+
+    A broadcast object names its class, which executors without this package don't
+    find.  So its attributes are sent, and the class comes with the task's function.
+    """
+    made = kind.__new__(kind)
+    vars(made).update(state)
+    return made
+
+
 def sums(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Sums of rows first to last - 1, each independent of its neighbours but for rounding."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])

@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import slices
 
 NO_ID = -(1 << 63)
+ENTRY = 200
+"""Bytes that a kept piece takes beside its letters and ids."""
+
 CLOSING = frozenset(".,!")
 PARTS = "part int, name string, n_docs long, n_ids long, kind string"
 TOKENS = "doc_id long, start long, n_tokens long, ids binary"
@@ -42,11 +45,11 @@ class PieceEncoder:
     For tokenizers that drop white space and never join what it separates, the
     ids of a text are those of its pieces in a row.  A closing '.', ',' or '!'
     after a letter or digit is a piece of its own, and ASCII words are lower-cased first if the tokenizer
-    does so.  The ids of the last ``room``
-    to twice ``room`` pieces are kept, so common words are encoded once.
+    does so.  Ids of pieces are kept while they take less than ``room`` bytes, then those of the last
+    batches only, so common words are encoded once.
     """
 
-    def __init__(self, tokenizer_json: str, room: int = 500_000) -> None:
+    def __init__(self, tokenizer_json: str, room: int = 24 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -55,6 +58,7 @@ class PieceEncoder:
         tried = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("qzxKJvthe", "qzxkjvthe")]
         self.lower = tried[0] == tried[1] == [t.id for t in self.tokenizer.model.tokenize("qzxkjvthe")]
         self.past: dict[str, bytes] = {}
+        self.held = 0
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text followed by ``end_id``, and the number of ids per text."""
@@ -74,8 +78,10 @@ class PieceEncoder:
             some = new[at : at + 20_000]
             coded_batch = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             found.update(zip(some, (array("I", e.ids).tobytes() for e in coded_batch)))
-        if len(self.known) + len(found) > self.room:
-            self.past, self.known = self.known, {}
+        size = sum(map(len, found)) + sum(map(len, found.values())) + ENTRY * len(found)
+        if self.held + size > self.room:
+            self.past, self.known, self.held = self.known, {}, 0
+        self.held += size
         self.known.update(found)
         runs = [found[p] + found[end] if end else found[p] for p, end in parts]
         flat = np.frombuffer(b"".join(runs), "<u4")

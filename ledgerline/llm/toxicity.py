@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.letters import gram_slots, labelled_sample, letter_bytes, sums
+from ledgerline.llm.letters import gram_slots, labelled_sample, letter_bytes, restored, sums
 from ledgerline.llm.words import other_columns, slices
 
 ORDER, BITS, DISCOUNT = 4, 20, 0.75
@@ -119,17 +119,18 @@ def score_toxicity(
     The models learn from about ``per_class`` toxic and as many ordinary
     documents of ``labels`` (doc_id, label 0 or 1).  Null and empty texts get the
     score of a text that speaks for neither side.  If one class has no labelled
-    document, every score is that class's share.  ``carry`` names the columns to
+    document, every score is that class's share.
+    Repeated rows get equal scores.  ``carry`` names the columns to
     return (all by default); namesakes of the new columns are replaced.
     """
     new = ["score", "predicted"]
     kept = [c for c in (carry or docs.columns) if c in other_columns(docs, new)]
     texts, toxic, counts = labelled_sample(docs.withColumnRenamed(text, "text"), labels, per_class)
     model = ToxicityModel(texts, toxic, counts) if len(set(toxic)) == 2 else float(bool(toxic) and toxic[0])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model if isinstance(model, float) else vars(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared.value if isinstance(shared.value, float) else restored(ToxicityModel, shared.value)
         for batch in slices(batches, text, 1 << 20):
             if isinstance(model, float):
                 p = np.full(batch.num_rows, model)

@@ -48,7 +48,7 @@ def test_spelling_variants(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abé", k=rng.randint(5, 9))) for _ in range(150)] + ["x" * 300, "x" * 299, "x" * 150 + "y" + "x" * 149]
     texts = [" ".join([w.upper() if k % 3 else w] * rng.choice([3, 5, 6, 30, 160, 900])) + " short" for k, w in enumerate(words)]
-    texts += [None, "", " \n", texts[0], "1234567 ×÷×÷×÷ " * 6]
+    texts += ["candlexy " * 5, "candlex " * 30, "candle " * 160, None, "", " \n", texts[0], "1234567 ×÷×÷×÷ " * 6]
     made = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, word string")
     got = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in group_spellings(made).collect()}
     assert got == spellings(texts)

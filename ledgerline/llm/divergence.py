@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,15 @@ LETTER = ((LOWER >= 97) & (LOWER <= 122)) | (LOWER >= 128)
 HELD = 400_000
 """Postings that a task holds before it writes a run."""
 
-CHUNK = 4096
-"""Postings of a run that are sent and merged together."""
+CHUNK = 1024
+"""Terms of a run that are sent and merged together."""
 
 KEY, COUNTS = ["term", "lang", "source"], ["n", "docs"]
-RUN = "shard int, first string, term array<string>, lang array<string>, source array<string>, n array<long>, docs array<long>"
+RUN = ("shard int, first string, terms array<string>, met array<long>, size array<int>, "
+       "langs array<string>, sources array<string>, name array<int>, n array<long>, docs array<long>")
+"""A chunk of a run: its terms with their documents and number of postings, its groups, and the postings."""
+
+RUN_COLUMNS = [c.split()[0] for c in RUN.split(", ")]
 WHOLE = 1_000_000_000
 
 
@@ -72,19 +76,29 @@ def merged_postings(held: list[pa.Table]) -> pa.Table:
 
 
 def sorted_run(postings: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
-    """The chunks of one run, by shard and within it by term, language and source."""
+    """The chunks of one run, by shard and within it by term; a term's postings stay together."""
     coded = postings.column("term").combine_chunks().dictionary_encode()
     shard = np.array([zlib.crc32(t.encode()) % shards for t in coded.dictionary.to_pylist()], np.int32)
     postings = postings.append_column("shard", pa.array(shard[coded.indices.to_numpy()]))
-    postings = postings.sort_by([(c, "ascending") for c in ("shard", *KEY)]).combine_chunks()
-    shard = postings.column("shard").to_numpy()
-    edge = np.flatnonzero(np.diff(shard, prepend=-1))
-    start = np.concatenate([np.arange(a, b, CHUNK) for a, b in zip(edge, np.append(edge[1:], len(shard)))])
-    ends = pa.array(np.append(start, len(shard)).astype(np.int32))
-    columns = {c: postings.column(c).combine_chunks() for c in (*KEY, *COUNTS)}
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(shard[start]), columns["term"].take(pa.array(start)), *(pa.ListArray.from_arrays(ends, c) for c in columns.values())],
-        names=["shard", "first", *columns])
+    postings = postings.sort_by([("shard", "ascending"), ("term", "ascending")]).combine_chunks()
+    coded, shard = postings.column("term").combine_chunks().dictionary_encode(), postings.column("shard").to_numpy()
+    first = np.flatnonzero(np.diff(coded.indices.to_numpy(), prepend=-1))  # of each term
+    edge = np.flatnonzero(np.diff(shard[first], prepend=-1))
+    start = np.concatenate([np.arange(a, b, CHUNK) for a, b in zip(edge, np.append(edge[1:], len(first)))])
+    met = np.add.reduceat(postings.column("docs").to_numpy(), first)
+    size = np.diff(first, append=len(shard)).astype(np.int32)
+    lang, source = (postings.column(c).combine_chunks().dictionary_encode() for c in ("lang", "source"))
+    name = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    for a, b in zip(start, np.append(start[1:], len(first))):
+        own = slice(first[a], first[a] + size[a:b].sum())
+        names, place = np.unique(name[own], return_inverse=True)
+        terms = coded.dictionary.take(coded.indices.take(pa.array(first[a:b])))
+        lists = [terms, pa.array(met[a:b]), pa.array(size[a:b]), lang.dictionary.take(pa.array(names // len(source.dictionary))),
+                 source.dictionary.take(pa.array(names % len(source.dictionary))), pa.array(place.astype(np.int32)),
+                 *(pa.array(postings.column(c).to_numpy()[own]) for c in COUNTS)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(shard[first[a : a + 1]]), terms[:1], *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+            names=RUN_COLUMNS)
 
 
 def merge_runs(chunks: Iterable[tuple]) -> Iterator[tuple]:
@@ -110,7 +124,8 @@ def merge_runs(chunks: Iterable[tuple]) -> Iterator[tuple]:
 
 def term_frequencies(docs: DataFrame, least_docs: int) -> DataFrame:
     """``lang``, ``term`` and per source its ``counts``, for terms in enough documents of the language."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 8 * partitions  # several for each partition even out
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -127,23 +142,34 @@ def term_frequencies(docs: DataFrame, least_docs: int) -> DataFrame:
             yield from sorted_run(merged_postings(held), shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple, int] = {}
+        names: list[tuple] = []  # the groups by number
+
         def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for k in range(batch.num_rows):
-                    row = batch.slice(k, 1)
-                    postings = zip(*(row.column(c).flatten().to_pylist() for c in (*KEY, *COUNTS)))
-                    yield row.column("shard")[0].as_py(), row.column("first")[0].as_py(), postings
+            for number, row in enumerate(batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
+                lists = {c: row.column(c).flatten() for c in RUN_COLUMNS[2:]}
+                own = [groups.setdefault(g, len(groups)) for g in zip(lists["langs"].to_pylist(), lists["sources"].to_pylist())]
+                names.extend(list(groups)[len(names) :])
+                ends = np.concatenate([[0], np.cumsum(lists["size"].to_numpy())])
+                values = np.array([np.array(own)[lists["name"].to_numpy()], *(lists[c].to_numpy() for c in COUNTS)])
+                postings = zip(lists["terms"].to_pylist(), lists["met"].to_pylist(), range(len(ends)), repeat(number), repeat((ends, values)))
+                yield row.column("shard")[0].as_py(), row.column("first")[0].as_py(), postings
 
         found: list = []
         for _, chunks in groupby(rows(), lambda r: r[0]):
-            for (term, lang), postings in groupby(merge_runs(c[1:] for c in chunks), lambda p: p[:2]):
-                counts, in_docs = {}, 0
-                for _, _, source, n, docs_with in postings:
-                    counts[source] = counts.get(source, 0) + n
-                    in_docs += docs_with
-                if in_docs >= least_docs:
-                    found.append({"lang": lang, "term": term, "counts": [{"source": s, "n": n} for s, n in counts.items()]})
-                if len(found) == CHUNK:
+            for term, postings in groupby(merge_runs(c[1:] for c in chunks), lambda p: p[0]):
+                postings = list(postings)
+                if sum(p[1] for p in postings) < least_docs:
+                    continue
+                group, n, docs_with = np.concatenate([v[:, ends[k] : ends[k + 1]] for _, _, k, _, (ends, v) in postings], axis=1)
+                order = np.argsort(group, kind="stable")
+                at = np.flatnonzero(np.diff(group[order], prepend=-1))
+                langs: dict = {}
+                for g, total, in_docs in zip(group[order][at].tolist(), *(np.add.reduceat(x[order], at).tolist() for x in (n, docs_with))):
+                    langs.setdefault(names[g][0], []).append((in_docs, {"source": names[g][1], "n": total}))
+                found += [{"lang": lang, "term": term, "counts": [c for _, c in counts]}
+                          for lang, counts in langs.items() if sum(d for d, _ in counts) >= least_docs]
+                if len(found) >= CHUNK:
                     yield pa.RecordBatch.from_pylist(found, kind)
                     found = []
         if found:
@@ -151,7 +177,7 @@ def term_frequencies(docs: DataFrame, least_docs: int) -> DataFrame:
 
     kind = pa.schema([("lang", pa.string()), ("term", pa.string()),
                       ("counts", pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())])))])
-    runs = docs.mapInArrow(index, RUN).repartition(shards, "shard").sortWithinPartitions("shard", "first")
+    runs = docs.mapInArrow(index, RUN).repartition(partitions, "shard").sortWithinPartitions("shard", "first")
     return runs.mapInArrow(merge, "lang string, term string, counts array<struct<source: string, n: long>>")
 
 

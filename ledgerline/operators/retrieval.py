@@ -139,7 +139,8 @@ def report_full_text(pre: Column, table: Column, post: Column) -> Column:
 
 # --------------------------------------------------------------------------- TF-IDF
 
-TERM_RE = r"(?U)\b\w\w+\b"
+# Letters, digits and the underscore; accents that stand alone and other connectors separate terms.
+TERM_RE = r"[\p{L}\p{N}_]{2,}"
 
 
 def terms(text: Column) -> Column:

@@ -326,9 +326,10 @@ def retriever_training_pairs(spark: SparkSession, tables_dir: str, rate: int = 3
     return write_and_reload(pairs, f"retriever_pairs_epoch{epoch}", path=path)
 
 
-def retriever_pair_encoding(spark: SparkSession, tables_dir: str, max_len: int = 512) -> DataFrame:
-    """Question and candidate as one token sequence with an attention mask padded to max_len."""
+def retriever_pair_encoding(spark: SparkSession, tables_dir: str, max_len: int = 512, pad: str = "[PAD]") -> DataFrame:
+    """Question and candidate as one token sequence with its mask, both padded to max_len."""
     cands = candidates(_question_reports(spark, tables_dir))
     toks = cands.select("id", "cand_key", RT.pair_tokens(F.col("question"), F.col("text"), max_len).alias("tokens"))
     toks = toks.withColumn("length", F.size("tokens").cast("int"))
-    return toks.select("id", "cand_key", "tokens", RT.padded_mask(F.col("length"), max_len).alias("input_mask"), "length")
+    padded = F.concat("tokens", F.array_repeat(F.lit(pad), F.lit(max_len) - F.col("length")))
+    return toks.select("id", "cand_key", padded.alias("tokens"), RT.padded_mask(F.col("length"), max_len).alias("input_mask"), "length")

@@ -92,6 +92,9 @@ def _execute(spark, program):
         ("add(3, four)", False, None),
         ("add(3, 4", False, None),  # a stored program with an unclosed step is malformed
         ("", True, None),
+        ("junk", False, None),
+        ("add 3, 4", False, None),
+        ("add(3, 4), junk", False, None),
         ("add(const_100, 5%)", True, "100.05"),
     ],
 )
@@ -117,6 +120,17 @@ def _equivalent(spark, gold, pred_tokens):
         ("table_max(sales, none)", ["table_max(", "sales", "none", ")", "EOF"], True),
         ("table_max(sales, none)", ["table_min(", "sales", "none", ")", "EOF"], False),
         ("greater(3, 4)", ["greater(", "3", "4", ")", "EOF"], True),
+        # a step that the result doesn't use may divide by zero
+        ("subtract(3, 3), divide(3, #0), add(3, 4)", ["add(", "3", "4", ")", "EOF"], True),
+        ("subtract(3, 3), divide(3, #0)", ["subtract(", "3", "3", ")", "divide(", "3", "#0", ")", "EOF"], False),
+        ("multiply(3, 3), add(#0, const_2)", ["exp(", "3", "const_2", ")", "add(", "#0", "const_2", ")", "EOF"], True),
+        ("exp(3, 0.5)", ["exp(", "3", "0.5", ")", "EOF"], True),
+        ("exp(3, 0.5)", ["exp(", "0.5", "3", ")", "EOF"], False),
+        ("divide(1, 3), exp(3, -2)", ["exp(", "3", "-2", ")", "multiply(", "#0", "3", ")", "multiply(", "#1", "3", ")", "multiply(", "#2", "3", ")",
+                                      "multiply(", "#3", "-2", ")", "exp(", "3", "-2", ")", "EOF"], True),
+        # 1 / (1 + x**20) is near 1 for small x and near 0 for large ones, but never equal
+        ("exp(3, 20), add(#0, 7), divide(#0, #1)", ["exp(", "3", "20", ")", "add(", "#0", "7", ")", "divide(", "#1", "#1", ")", "EOF"], False),
+        ("junk", ["EOF"], False),
     ],
 )
 def test_equivalence(spark, gold, pred, expected):

@@ -11,11 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.retrieval import rank_scores, recall_at
+
 TEXT_FEATURES = 1 << 14
 
 
@@ -28,16 +31,6 @@ def text_features(num_features: int = TEXT_FEATURES) -> Pipeline:
     ])
 
 
-def setting_to_params(learning_rate: float, batch_size: int) -> dict:
-    """How the classifier reads a trainer setting.
-
-    A larger learning rate means weaker regularisation and a smaller batch
-    more optimiser steps; the mapping is monotone in both, so the grid's
-    ordering of settings is kept.
-    """
-    return {"regParam": float(min(1.0, 1e-6 / max(learning_rate, 1e-12))), "maxIter": int(max(5, 160 // batch_size))}
-
-
 def classifier(reg: float, max_iter: int, label: str = "label") -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features", labelCol=label, family="multinomial", regParam=reg, elasticNetParam=0.0,
@@ -59,11 +52,6 @@ def predictions(scored: DataFrame) -> DataFrame:
     ).withColumn("confidence", best)
 
 
-def log_loss(label: Column) -> Column:
-    """-log p(label) of a frame carrying ``_probs`` (clipped away from 0)."""
-    return -F.log(F.greatest(F.get(F.col("_probs"), label), F.lit(1e-15)))
-
-
 def token_feature_strings(tokens: Column) -> Column:
     """Per token: hashed-feature strings for the word, its shape and its neighbours."""
 
@@ -94,10 +82,37 @@ def fit_token_tagger(tokens: DataFrame, num_features: int = 1 << 12, reg: float
     ]).fit(tokens)
 
 
-def fit_pair_scorer(pairs: DataFrame, feature_cols: Sequence[str], reg: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    from pyspark.ml.feature import VectorAssembler
+class RecallEvaluator(Evaluator):
+    """Recall of gold evidence among each report's first ``k`` candidates, ranked by a model's probability.
 
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(feature_cols), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
-    ]).fit(pairs)
+    ``gold``: the id and cand_key of all gold evidence of the reports that are scored.
+    """
+
+    def __init__(self, gold: DataFrame, k: int = 3) -> None:
+        super().__init__()
+        self.gold, self.k = gold, k
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        return recall_at(rank_scores(relevance(dataset)), self.gold, (self.k,)).first()[f"recall_at_{self.k}"] or 0.0
+
+
+def relevance(scored: DataFrame) -> DataFrame:
+    """report_id, cand_key and score, the probability of being evidence."""
+    return scored.select(F.col("id").alias("report_id"), "cand_key", F.get(vector_to_array("probability"), 1).alias("score"))
+
+
+def select_pair_scorer(pairs: DataFrame, held_out: DataFrame, feature_cols: Sequence[str], evaluator: Evaluator,
+                       settings: Sequence[tuple[float, float]]) -> tuple[PipelineModel, list[float]]:
+    """The relevance scorer that the evaluator rates best on ``held_out``, and the ratings of all settings.
+
+    A setting is the strength of regularisation and its L1 share.  Of equals the first one is taken.
+    """
+    features = VectorAssembler(inputCols=list(feature_cols), outputCol="features")
+    learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    train, held_out = features.transform(pairs).cache(), features.transform(held_out).cache()
+    models, ratings = {}, [0.0] * len(settings)
+    for k, model in learner.fitMultiple(train, [{learner.regParam: reg, learner.elasticNetParam: share} for reg, share in settings]):
+        models[k], ratings[k] = model, evaluator.evaluate(model.transform(held_out))
+    train.unpersist()
+    held_out.unpersist()
+    return PipelineModel([features, models[ratings.index(max(ratings))]]), ratings

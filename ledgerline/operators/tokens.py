@@ -8,8 +8,9 @@ once per occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,28 @@ def detokenize(pieces: DataFrame, key: str, continuation: str = "##") -> DataFra
     g = pieces.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("word_idx", "piece_idx", "piece"))).alias("_p"))
     joined = F.array_join(F.transform("_p", lambda p: p["piece"]), " ")
     return g.select(key, F.replace(joined, F.lit(" " + continuation), F.lit("")).alias("text"))
+
+
+def library_pieces(load_tokenizer: Callable[[], Callable[[list[str]], list[list[str]]]]) -> Callable[[Column], Column]:
+    """A segmenter for ``piece_table`` from a tokenizer library.
+
+    ``load_tokenizer`` runs once per task and gives a function from words to their pieces.
+    """
+    def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenize = load_tokenizer()
+        for words in batches:
+            yield pa.array(tokenize(words.to_pylist()), pa.list_(pa.string()))
+
+    segment.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(segment, "array<string>")
+
+
+def json_tokenizer(content: str) -> Callable[[], Callable[[list[str]], list[list[str]]]]:
+    """Loads a tokenizer from the content of its JSON file."""
+    def load() -> Callable[[list[str]], list[list[str]]]:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(content)
+        return lambda words: [e.tokens for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    return load

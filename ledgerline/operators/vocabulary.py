@@ -1,8 +1,8 @@
 """Word vocabularies, token ids and embedding tables.
 
-A fitted vocabulary is capped (ids below ``max_id``), so it has a proven size
-bound and can be shipped to every task as a lookup map; the sentences being
-encoded never move.
+Words are looked up by a join, so a vocabulary can have any size.  Only the distinct
+words of each bucket of rows take part in it: a word in every sentence reaches the
+vocabulary once per bucket, and its places are spread over the buckets on the way back.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import ASCII_PUNCT
+from ledgerline.sources.writers import write_and_reload
 
 PAD_ID, UNK_ID = 0, 1
 
@@ -34,21 +35,35 @@ def fit_vocabulary(sentences: DataFrame, key: str, text: str, max_id: int = 1999
     return top.select("token", (F.row_number().over(w) + UNK_ID).cast("int").alias("token_id"), "count")
 
 
-def vocabulary_map(vocab: DataFrame, max_entries: int) -> Column:
-    """A literal token -> id map of a bounded vocabulary (refuses anything larger)."""
-    rows = vocab.select("token", "token_id").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"vocabulary exceeds {max_entries} entries; join instead of mapping")
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r["token"]), F.lit(int(r["token_id"]))]
-    return F.create_map(*pairs)
+def encode_words(rows: DataFrame, key: str, words: str, vocabulary: DataFrame, unknown: int = UNK_ID, buckets: int = 64) -> DataFrame:
+    """Add ``ids``, the vocabulary's ``token_id`` of each of the array's words in their order.
+
+    Nulls and words that the vocabulary lacks get ``unknown``.  Of a token listed
+    twice the first id counts.  ``key`` is unique.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")
+    places = rows.select(key, bucket, F.posexplode(words).alias("_place", "_word"))
+    listed = vocabulary.select(F.col("token").alias("_word"), "token_id")
+    known = places.select("_bucket", "_word").distinct().join(listed, "_word").groupBy("_bucket", "_word").agg(F.min("token_id").alias("_id"))
+    found = places.join(known, ["_bucket", "_word"], "left").groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("_place", F.coalesce("_id", F.lit(unknown)).cast("int").alias("id")))).alias("_found"))
+    ids = F.coalesce(F.transform("_found", lambda f: f["id"]), F.array().cast("array<int>"))
+    return rows.join(found, key, "left").select(*rows.columns, ids.alias("ids"))
 
 
-def encode(words: Column, lookup: Column) -> Column:
-    return F.transform(words, lambda w: F.coalesce(F.try_element_at(lookup, w), F.lit(UNK_ID)))
+def word_list(words: DataFrame, first_id: int = 0) -> DataFrame:
+    """Distinct non-null words of a column ``token`` in code-point order, numbered from ``first_id``.
+
+    Words are sorted by range, so each task numbers its own part and adds the sizes of
+    those before.
+    """
+    parts = words.filter("token is not null").distinct().repartitionByRange("token").sortWithinPartitions("token")
+    # ranges are drawn anew when a plan runs again, so the numbered parts are stored
+    parts = write_and_reload(parts.select("token", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")), "word_list")
+    sizes = parts.groupBy("part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    earlier = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return parts.join(sizes.select("part", "first", earlier.alias("before")), "part").select(
+        "token", (F.col("before") + F.col("place") - F.col("first") + first_id).cast("int").alias("token_id"))
 
 
 def read_vocabulary(spark, path: str, vectors: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import ws_token_count, ws_tokens
 from ledgerline.operators import corpus as C
+from ledgerline.operators.tokens import json_tokenizer, library_pieces, piece_table, word_table
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import load
 from ledgerline.sources.writers import write_and_reload, write_version
@@ -82,3 +84,16 @@ def mlm_masked_examples(spark: SparkSession, tables_dir: str, p: float = 0.15, s
     vocab = write_and_reload(C.block_vocabulary(blocks, SPECIALS), "mlm_vocabulary")
     size = vocab.count()
     return C.mask_blocks(blocks, vocab, max(size, 1), p, seed, epoch, SPECIALS)
+
+
+def corpus_pieces(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every word of the corpus files and its subword pieces; the word and the piece table are written.
+
+    ``tokenizer`` is a tokenizer's JSON file, by default ``word_bpe_49k.json`` in the
+    folder that TOKENIZER_DIR names.  It sees each distinct word once.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        segment = library_pieces(json_tokenizer(f.read()))
+    files = load(spark, tables_dir, "corpus_files").filter(F.col("value").isNotNull())
+    words = write_and_reload(word_table(files, "file_id", "value"), "corpus_words")
+    return write_and_reload(piece_table(words, "file_id", segment), "corpus_pieces")

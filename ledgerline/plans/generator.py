@@ -16,7 +16,7 @@ from ledgerline.functions.arrays import let
 from ledgerline.functions.numbers import number_or_percent
 from ledgerline.functions.text import space_words
 from ledgerline.operators.arithmetic import flat_steps
-from ledgerline.operators.metrics import argmax_first
+from ledgerline.operators.metrics import argmax_first, masked_cross_entropy
 from ledgerline.plans.retrieval import _question_reports, generator_input_rows, operand_extraction
 
 # Control and operation tokens of the generator, in id order (ids 0-13).
@@ -141,3 +141,14 @@ def decode_targets(scores: DataFrame, by_position: bool = False) -> DataFrame:
     """``decode_options`` for ids as encoded here: the reserved tokens, then ``operands`` by input word."""
     options = F.concat(F.array(*[F.lit(t) for t in RESERVED]), F.col("operands"))
     return decode_options(scores.withColumn("options", options).drop("operands"), by_position)
+
+
+def token_loss(scores: DataFrame, max_len: int = MAX_PROGRAM) -> DataFrame:
+    """Mean cross-entropy per program token of each run, padding left out.
+
+    ``scores``: run_id, logits (positions x options), target_ids and program_mask by
+    position.  Positions beyond ``max_len`` don't count; every token weighs the same.
+    """
+    first = [F.slice(c, 1, max_len) for c in ("logits", "target_ids", "program_mask")]
+    rows = scores.select("run_id", masked_cross_entropy(*first).alias("l"))
+    return rows.groupBy("run_id").agg(F.sum("l.n").cast("long").alias("n_tokens"), F.try_divide(F.sum("l.loss"), F.sum("l.n")).alias("mean_loss"))

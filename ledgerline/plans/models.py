@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,8 +205,15 @@ def _pair_features(df: DataFrame, tfidf: DataFrame) -> DataFrame:
     ).drop("score")
 
 
-def evidence_scorer_training(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Train a relevance scorer on 80% of reports and report recall at 3 and 5 on the rest."""
+SCORER_SETTINGS = [(0.01, 0.0), (0.001, 0.0), (0.1, 0.0), (0.01, 1.0)]
+
+
+def evidence_scorer_training(spark: SparkSession, tables_dir: str, seed: int = 42,
+                             settings: Sequence[tuple[float, float]] = SCORER_SETTINGS, path: str | None = None) -> DataFrame:
+    """Train relevance scorers on 80% of reports, save the one with the best recall at 3 on the rest, and report its recall.
+
+    The selected scorer is stored at ``path``, a new folder.
+    """
     reps = distinct_reports(load(spark, tables_dir, "reports")).filter(F.col("qa").isNotNull())
     ids = split_exact(reps.select("id"), "id", seed, [("train", 0.8)], "heldout")
     reps = reps.join(ids, "id").cache()
@@ -217,13 +223,11 @@ def evidence_scorer_training(spark: SparkSession, tables_dir: str, seed: int = 4
     tfidf = tfidf_scores(cands).cache()
     pairs = _pair_features(training_pairs(spark, tables_dir, reports=train_reps), tfidf).withColumn(
         "label", F.col("label").cast("double"))
-    model = ML.fit_pair_scorer(pairs, PAIR_FEATURES)
-    model.write().save(work_dir(spark, "evidence_scorer"))
-    held_cands = _pair_features(candidates(held), tfidf)
-    probs = model.transform(held_cands).select(
-        F.col("id").alias("report_id"), "cand_key", F.get(vector_to_array(F.col("probability")), 1).alias("score"))
-    probs = write_and_reload(probs, "evidence_scorer_scores")
-    return recall_at(rank_scores(probs), gold_keys(held))
+    held_cands, gold = _pair_features(candidates(held), tfidf), gold_keys(held)
+    model, _ = ML.select_pair_scorer(pairs, held_cands, PAIR_FEATURES, ML.RecallEvaluator(gold), settings)
+    model.write().save(path or work_dir(spark, "evidence_scorer"))
+    scores = write_and_reload(ML.relevance(model.transform(held_cands)), "evidence_scorer_scores")
+    return recall_at(rank_scores(scores), gold)
 
 
 # --------------------------------------------------------------------------- token tagger

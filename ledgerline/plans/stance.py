@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import metrics as M
-from ledgerline.operators.stance import DEFAULT_LEXICON, Lexicon, decode_reply, lexicon_label
+from ledgerline.operators.corpus import clean_text
+from ledgerline.operators.scoring import Model, classify
+from ledgerline.operators.stance import DEFAULT_LEXICON, DOVISH, HAWKISH, Lexicon, decode_reply, lexicon_label
 from ledgerline.sources.tables import load
 from ledgerline.sources.writers import write_and_reload
 
@@ -49,3 +53,32 @@ def reply_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies per dataset, seed, gold label and decoded label."""
     rows = decoded_replies(spark, tables_dir).withColumnRenamed("pred", "decoded_label")
     return rows.groupBy("dataset", "seed", "true_label", "decoded_label").agg(F.count(F.lit(1)).alias("n_replies"))
+
+
+def model_stance_labels(spark: SparkSession, tables_dir: str, load_model: Callable[[], Model], batch_size: int = 64) -> DataFrame:
+    """Label and confidence of every stance sentence from a caller's classifier."""
+    rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull()).select("sent_id", "dataset", "sentence")
+    return classify(rows, "sentence", load_model, batch_size).select("sent_id", "dataset", "label", "confidence")
+
+
+SENTENCE_END = r"(?<=[.!?])[ \t\r\n]+"
+
+
+def document_policy_stance(spark: SparkSession, tables_dir: str, load_model: Callable[[], Model], batch_size: int = 64,
+                           path: str | None = None) -> DataFrame:
+    """Policy stance of every corpus file: its share of hawkish less that of dovish sentences.
+
+    ``load_model`` gives a function from sentences to scores for dovish, hawkish and
+    neutral.  Sentences without a letter don't count; all others are written with
+    their labels.
+    """
+    files = load(spark, tables_dir, "corpus_files").filter(F.col("value").isNotNull())
+    sentences = files.select("file_id", "group_name", F.posexplode(F.split(clean_text(F.col("value")), SENTENCE_END)).alias("place", "sentence"))
+    # files differ widely in length, so their sentences are dealt out before the model sees them
+    sentences = sentences.filter(F.col("sentence").rlike(r"\p{L}")).repartition("file_id", "place")
+    labelled = write_and_reload(classify(sentences, "sentence", load_model, batch_size), "labelled_sentences", path=path)
+    hawkish, dovish = (F.count(F.when(F.col("label") == k, 1)) for k in (HAWKISH, DOVISH))
+    n = F.count(F.lit(1))
+    return labelled.groupBy("file_id", "group_name").agg(
+        n.alias("n_sentences"), dovish.alias("n_dovish"), hawkish.alias("n_hawkish"), ((hawkish - dovish) / n).alias("stance"),
+        F.avg("confidence").alias("mean_confidence"))

@@ -25,8 +25,7 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str, dataset: str | None = N
 
 def encode_tokens(spark: SparkSession, tables_dir: str, dataset: str | None = None, max_id: int = MAX_ID) -> DataFrame:
     """Every stance sentence as word ids of the fitted vocabulary (1 for unknown words)."""
-    vocab = fit_vocabulary(spark, tables_dir, dataset, max_id)
-    lookup = V.vocabulary_map(vocab, max_id)
     rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull())
-    ids = V.encode(V.simple_words(F.col("sentence")), lookup)
-    return rows.select("sent_id", ids.alias("ids")).withColumn("length", F.size("ids").cast("int"))
+    rows = rows.select("sent_id", V.simple_words(F.col("sentence")).alias("words"))
+    ids = V.encode_words(rows, "sent_id", "words", fit_vocabulary(spark, tables_dir, dataset, max_id))
+    return ids.select("sent_id", "ids", F.size("ids").cast("int").alias("length"))

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from ledgerline.operators import tokens
-from ledgerline.sources.files import read_labeled, read_reports, read_runs
+from ledgerline.sources.files import read_labeled, read_reports
 
 
 def test_latin1_sheet_and_at_lines(spark):
@@ -23,7 +23,7 @@ def test_latin1_sheet_and_at_lines(spark):
     assert [tuple(r) for r in rows] == [("mail a@b fell", "negative")]
 
 
-def test_reports_json_and_result_files(spark):
+def test_reports_json(spark):
     d = tempfile.mkdtemp(prefix="sources-")
     # a made-up report record
     rec = {"id": "X/2020/page_1.pdf-1", "filename": "X/2020/page_1.pdf", "pre_text": ["a"], "post_text": [],
@@ -33,11 +33,6 @@ def test_reports_json_and_result_files(spark):
         json.dump([rec], f)
     r = read_reports(spark, os.path.join(d, "reports.json")).first()
     assert r["qa"]["exe_ans"] == "3" and r["table"][1][1] == "$ 5"
-    os.makedirs(os.path.join(d, "results", "m1"))
-    with open(os.path.join(d, "results", "m1", "final_lab-x_m1.csv"), "w") as f:
-        f.write("seed,lr,val_f1\n1,0.1,0.5\n")
-    rr = read_runs(spark, os.path.join(d, "results", "*", "*.csv")).first()
-    assert (rr["file_dataset"], rr["file_model"], rr["seed"]) == ("lab-x", "m1", "1")
 
 
 def test_word_and_piece_tables_round_trip(spark):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.hashing import global_position, seeded_hash
+from ledgerline.functions.hashing import global_position, unit_hash
 from ledgerline.operators import grid as G
 from ledgerline.operators import metrics as M
 from ledgerline.operators import models as ML
@@ -34,12 +34,9 @@ def _per_seed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("seed", F.explode(F.array(*[F.lit(s) for s in STANCE_SEEDS])))
 
 
-def _labelled_sentences(spark: SparkSession, tables_dir: str, max_rows: int) -> DataFrame:
-    """Usable labelled sentences, per dataset at most ``max_rows`` in a seeded order."""
-    rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull() & F.col("label").isNotNull())
-    rows = rows.select(F.coalesce("dataset", F.lit("")).alias("dataset"), "sent_id", F.col("sentence").alias("text"), "label", "year")
-    placed = global_position(rows, seeded_hash(F.lit("fit"), "dataset", "sent_id"), "sent_id", by=["dataset"], out="_place")
-    return placed.filter(F.col("_place") < max_rows).drop("_place")
+def _sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = load(spark, tables_dir, "stance_rows").filter(F.col("sentence").isNotNull())
+    return rows.select(F.coalesce("dataset", F.lit("")).alias("dataset"), "sent_id", F.col("sentence").alias("text"), "label", "year")
 
 
 def stance_sides(rows: DataFrame) -> DataFrame:
@@ -52,16 +49,24 @@ def stance_sides(rows: DataFrame) -> DataFrame:
     return cut.filter("side = 'test'").unionByName(fit.withColumnRenamed("split", "side"))
 
 
+def _learnt_from(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` training and as many validation rows of every (dataset, seed), chosen by a hash of their id."""
+    group = ["dataset", "seed", "side"]
+    sizes = rows.filter("side <> 'test'").groupBy(*group).agg(F.count("*").alias("_n"))
+    return rows.join(sizes, group).filter(unit_hash(F.lit("fit"), "sent_id") * F.col("_n") < most).drop("_n")
+
+
 def train_grid(sides: DataFrame, settings: Sequence[tuple[float, int]], table: str,
-               max_epochs: int = G.MAX_EPOCHS) -> DataFrame:
+               max_epochs: int = G.MAX_EPOCHS, max_rows: int = 20000) -> DataFrame:
     """Train every grid point and append each dataset's finished runs to the results table at ``table``.
 
     ``sides``: dataset, seed, side ('train' / 'validation' / 'test'), sent_id,
     text, label.  Runs that the table already holds are not trained again, so a
-    stopped search goes on where it ended.
+    stopped search goes on where it ended.  Each run learns from about ``max_rows`` rows and
+    stops by as many validation rows; metrics cover all rows of both sides.
     """
     spark = sides.sparkSession
-    rows = sides.select("dataset", "seed", "side", "sent_id", F.col("label").cast("int").alias("label"),
+    rows = sides.filter("label is not null").select("dataset", "seed", "side", "sent_id", F.col("label").cast("int").alias("label"),
                         G.hashed_words(F.col("text")).alias("feats"))
     rows = write_and_reload(rows, "grid_rows", by=["dataset"])
     spark.createDataFrame([], G.RUN_SCHEMA).write.mode("append").parquet(table)
@@ -71,8 +76,10 @@ def train_grid(sides: DataFrame, settings: Sequence[tuple[float, int]], table: s
     open_runs = rows.select("dataset", "seed").distinct().withColumn("_s", F.explode(grid)).select("dataset", "seed", "_s.*")
     open_runs = write_and_reload(open_runs.join(done, G.RUN_KEYS, "left_anti"), "grid_open_runs")
     for name in [r[0] for r in open_runs.select("dataset").distinct().orderBy("dataset").collect()]:
-        runs = open_runs.filter(F.col("dataset") == name).join(rows.filter(F.col("dataset") == name), ["dataset", "seed"])
-        runs.groupBy(*G.RUN_KEYS).applyInPandas(G.trainer(max_epochs), G.RUN_SCHEMA).write.mode("append").parquet(table)
+        own = rows.filter(F.col("dataset") == name)
+        runs = open_runs.filter(F.col("dataset") == name).join(_learnt_from(own, max_rows), ["dataset", "seed"])
+        trained = write_and_reload(runs.groupBy(*G.RUN_KEYS).applyInPandas(G.trainer(max_epochs), G.MODEL_SCHEMA), "trained_runs")
+        G.score_runs(own, trained).write.mode("append").parquet(table)
     return spark.read.schema(G.RUN_SCHEMA).parquet(table)
 
 
@@ -92,10 +99,10 @@ def stance_grid_search(spark: SparkSession, tables_dir: str, results_path: str |
 
     Finished runs are appended to the table at ``results_path``; the best
     classifier of each dataset is stored at ``classifier_path``, a new folder.
-    At most ``max_rows`` labelled sentences of a dataset take part.
+    A classifier learns from about ``max_rows`` sentences; validation and test take all of theirs.
     """
-    sides = stance_sides(_labelled_sentences(spark, tables_dir, max_rows))
-    runs = train_grid(sides, GRID_SETTINGS, results_path or work_dir(spark, "stance_grid_results"))
+    sides = stance_sides(_sentences(spark, tables_dir))
+    runs = train_grid(sides, GRID_SETTINGS, results_path or work_dir(spark, "stance_grid_results"), max_rows=max_rows)
     write_dataset(best_classifiers(runs), "stance_classifiers", path=classifier_path)
     return runs.select(*G.RUN_KEYS, *G.RUN_METRICS)
 
@@ -103,11 +110,11 @@ def stance_grid_search(spark: SparkSession, tables_dir: str, results_path: str |
 def look_ahead_stance_eval(spark: SparkSession, tables_dir: str, dataset: str = "lab-manual-split-combine",
                            cutoff: int = 2020, results_path: str | None = None, max_rows: int = 20000) -> DataFrame:
     """Train before the cutoff year, test from it, over the same seed and setting grid."""
-    rows = _labelled_sentences(spark, tables_dir, max_rows).filter(F.col("year").isNotNull() & (F.col("dataset") == dataset))
+    rows = _sentences(spark, tables_dir).filter(F.col("year").isNotNull() & (F.col("dataset") == dataset))
     fit = split_exact(_per_seed(rows.filter(F.col("year") < cutoff)), "sent_id", 0, [("validation", 0.2)], "train",
                       by=["seed"], hash_keys=[F.col("seed"), F.lit("look-ahead")]).withColumnRenamed("split", "side")
     test = _per_seed(rows.filter(F.col("year") >= cutoff)).withColumn("side", F.lit("test"))
-    runs = train_grid(fit.unionByName(test), GRID_SETTINGS, results_path or work_dir(spark, "look_ahead_results"))
+    runs = train_grid(fit.unionByName(test), GRID_SETTINGS, results_path or work_dir(spark, "look_ahead_results"), max_rows=max_rows)
     return runs.select("seed", "learning_rate", "batch_size", "test_accuracy", "test_f1")
 
 

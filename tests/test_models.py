@@ -7,15 +7,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import metrics as M
+from ledgerline.operators.grid import apply_classifiers
 from ledgerline.operators.tagging import is_numeric
 from ledgerline.plans import datasets as DS
 from ledgerline.plans import models
+from ledgerline.session import work_dir
 
 
 def test_grid_beats_the_majority_label(spark, mid_dir):
     grid = models.stance_grid_search(spark, mid_dir)
     assert grid.count() == 48 * grid.select("dataset").distinct().count()
-    splits = models.stance_sides(models._labelled_sentences(spark, mid_dir, 20000))
+    splits = models.stance_sides(models._sentences(spark, mid_dir))
     train = splits.filter(F.col("side") == "train")
     w = Window.partitionBy("dataset", "seed").orderBy(F.col("n").desc(), F.col("label"))
     major = train.groupBy("dataset", "seed", "label").agg(F.count(F.lit(1)).alias("n")).withColumn(
@@ -49,6 +51,18 @@ def test_grid_learns_marker_words_and_goes_on_after_a_stop(spark, tmp_path):
     assert index["n_sentences"] == 1000 and index["gold_index"] == pytest.approx((shares[1] - shares[0]) / 1000)
 
 
+def test_all_rows_are_scored_whatever_a_run_learns_from(spark):
+    # made-up sentences whose first word decides the label
+    rows = [("d", 1, ("train", "validation", "test")[k % 3], k, f"{('up', 'down', 'flat')[k % 5 % 3]} w{k % 7}", k % 5 % 3) for k in range(900)]
+    sides = spark.createDataFrame(rows, "dataset string, seed int, side string, sent_id long, text string, label int").cache()
+    run = models.train_grid(sides, [(1e-4, 8)], work_dir(spark, "runs"), max_epochs=3, max_rows=60)
+    got = run.first()
+    scored = apply_classifiers(sides.filter("side = 'test'"), run).join(sides.select("sent_id", F.col("label").alias("gold")), "sent_id")
+    want = M.summary_scores(scored, "gold", "label").first()
+    assert want["n"] == 300 and got["test_accuracy"] == pytest.approx(want["accuracy"]) and got["test_f1"] == pytest.approx(want["weighted_f1"])
+    assert 20 < models._learnt_from(sides, 60).filter("side = 'train'").count() < 120
+
+
 @pytest.mark.parametrize("job, splits", [(models.sentiment_classifier_eval, DS.sentiment_splits),
                                          (models.headline_classifier_eval, DS.headline_splits)])
 def test_sentence_classifiers_beat_the_majority_label(spark, mid_dir, job, splits):

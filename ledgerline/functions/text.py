@@ -64,11 +64,6 @@ def collapse_spaces(c: Column | str) -> Column:
     return strip_ws(F.regexp_replace(col_of(c), " {2,}", " "))
 
 
-def delete_chars(c: Column | str, chars: str) -> Column:
-    """Delete every character of ``chars`` (a plain set, no regex meaning)."""
-    return F.translate(col_of(c), chars, "")
-
-
 def code_point_pieces(token: Column, width: int = 3, prefix: str = "##") -> Column:
     """Cut a token into consecutive ``width``-code-point pieces.
 

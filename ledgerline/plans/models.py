@@ -78,6 +78,8 @@ def train_grid(sides: DataFrame, settings: Sequence[tuple[float, int]], table: s
     for name in [r[0] for r in open_runs.select("dataset").distinct().orderBy("dataset").collect()]:
         own = rows.filter(F.col("dataset") == name)
         runs = open_runs.filter(F.col("dataset") == name).join(_learnt_from(own, max_rows), ["dataset", "seed"])
+        # a given number of partitions stays; otherwise these few rows would all go to one task, and train there in turn
+        runs = runs.repartition(2 * len(settings) * len(STANCE_SEEDS), *G.RUN_KEYS)
         trained = write_and_reload(runs.groupBy(*G.RUN_KEYS).applyInPandas(G.trainer(max_epochs), G.MODEL_SCHEMA), "trained_runs")
         G.score_runs(own, trained).write.mode("append").parquet(table)
     return spark.read.schema(G.RUN_SCHEMA).parquet(table)

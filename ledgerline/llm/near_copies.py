@@ -11,6 +11,8 @@ Documents with equal shingle sets are one class from the start, so exact copies
 cost nothing further.  Within a list, a document that is clearly similar to a
 leader is linked to it and leads no comparisons of its own.  That keeps the
 number of links in proportion to the documents, however large a group is.
+Followers of different leaders may still be similar, so further passes compare the
+members of a list that no confirmed links join, until a pass finds no link.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ MARGIN = 3.0
 END = np.uint32(0xFFFFFFFF)
 MAX_SHARED_IDS = 5_000_000
 
+BLOCK = 20_000
+"""Longer inverted lists are cut into blocks of about so many members; each pair of blocks is compared in a task's memory."""
+
 
 def run_lengths(similarity: float) -> list[tuple[int, int, int | None]]:
     """Lengths of the runs to list, each with the least and the largest size of the sets that it is for.
@@ -120,6 +125,14 @@ def first_run(one: np.ndarray, many: np.ndarray, length: int) -> np.ndarray:
     return run.argmax(axis=1)
 
 
+def judge(size: int, sizes: np.ndarray, sketch: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """Estimated similarities of a set to others, and which of them are clearly or possibly high enough."""
+    like, known = estimate(sketch, sketches)
+    unknown = np.maximum(1 - known * (1 + like) / (size + sizes), 0)
+    margin = MARGIN * np.sqrt(similarity * (1 - similarity) * unknown / known) + 1e-3
+    return like, like >= similarity + margin, like >= similarity - margin
+
+
 def compare_list(
     ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, at_run: np.ndarray, length: int, similarity: float
 ) -> Iterator[tuple]:
@@ -139,10 +152,7 @@ def compare_list(
         near = np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])
         near[: i + 1] &= leader[: i + 1] != own[: i + 1]  # earlier leaders have met this one
         at = np.flatnonzero(near)
-        like, known = estimate(sketches[i], sketches[at])
-        unknown = np.maximum(1 - known * (1 + like) / (sizes[i] + sizes[at]), 0)
-        margin = MARGIN * np.sqrt(similarity * (1 - similarity) * unknown / known) + 1e-3
-        clear, possible = like >= similarity + margin, like >= similarity - margin
+        like, clear, possible = judge(sizes[i], sizes[at], sketches[i], sketches[at], similarity)
         for group in np.unique(leader[at[possible]]):
             some = np.flatnonzero(possible & (leader[at] == group))
             if group >= 0 and clear[some].any():  # one clear link ties it to all that another one leads
@@ -154,8 +164,34 @@ def compare_list(
         leader[at[clear & (leader[at] < 0)]] = i
 
 
-def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of set ids that share an inverted list and look similar by their sketches."""
+def compare_apart(
+    ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, at_run: np.ndarray, length: int, similarity: float
+) -> Iterator[tuple]:
+    """Pairs of one inverted list that may be similar and have different ``roots``: one pair for each two that a clear one joins."""
+    order = np.argsort(sizes, kind="stable")
+    ids, roots, sizes, sketches, at_run = ids[order], roots[order], sizes[order], sketches[order], at_run[order]
+    ends = np.searchsorted(sizes, sizes / similarity, "right")
+    for i, end in enumerate(ends):
+        at = i + 1 + np.flatnonzero(roots[i + 1 : end] != roots[i])
+        if not len(at):
+            continue
+        like, clear, possible = judge(sizes[i], sizes[at], sketches[i], sketches[at], similarity)
+        for root in np.unique(roots[at[possible]]):
+            some = np.flatnonzero(possible & (roots[at] == root))
+            if clear[some].any():
+                some = some[[np.argmax(like[some])]]
+                roots[roots == root] = roots[i]
+            else:
+                some = some[first_run(sketches[i], sketches[at[some]], length) == at_run[at[some]]]
+            for j in at[some]:
+                yield ids[i], ids[j]
+
+
+def candidate_pairs(classes: DataFrame, similarity: float, again: bool = False) -> DataFrame:
+    """Distinct pairs (a, b) of set ids that share an inverted list, look similar by their sketches and have different roots.
+
+    The first time, members of a list lead in turn; ``again``, all of them are compared.
+    """
     def runs(length: int) -> F.Column:
         return F.transform(F.sequence(F.lit(1), F.size("first") - length + 1), lambda i: F.struct(
             F.xxhash64(F.slice("first", i, length)).alias("key"), (i - 1).alias("at_run"), F.lit(length).alias("length")))
@@ -165,10 +201,15 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
     keys = F.concat(*[
         F.when((size >= max(least, length)) & (F.lit(True) if most is None else size <= most), runs(length)).otherwise(none)
         for length, least, most in run_lengths(similarity)])
-    listed = classes.select("set_id", F.explode(keys).alias("run")).select("set_id", "run.*")
-    shared = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    # only members of lists of two and more get their sketch sent along with the key
-    member = listed.join(shared, "key", "left_semi").join(classes.select("set_id", "n_shingles", "sketch"), "set_id")
+    listed = classes.select("set_id", "root", F.explode(keys).alias("run")).select("set_id", "root", "run.*")
+    shared = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+    shared = shared.filter("least <> most").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
+    pairs_of_blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.when(
+        F.col("blocks") == 1, F.col("key")).otherwise(F.xxhash64("key", F.least(own, other), F.greatest(own, other))))
+    # only members of lists that hold several roots get their sketch sent along with the key
+    member = listed.join(shared, "key").select("set_id", "root", "at_run", "length", F.explode(pairs_of_blocks).alias("key"))
+    member = member.join(classes.select("set_id", "n_shingles", "sketch"), "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -183,14 +224,16 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
             yield from pairs_of(rest)
 
     def pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, ids, sizes, at, length = (table.column(c).to_numpy() for c in ("key", "set_id", "n_shingles", "at_run", "length"))
+        key, ids, roots, sizes, at, length = (
+            table.column(c).to_numpy() for c in ("key", "set_id", "root", "n_shingles", "at_run", "length"))
         lists = table.column("sketch").combine_chunks()
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         width, sketches = np.diff(offsets), np.full((len(ids), RETAINED), END, np.uint32)
         sketches[np.arange(RETAINED) < width[:, None]] = lists.flatten().to_numpy().view(np.uint32)
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])
-        found = [p for s, e in zip(edges[:-1], edges[1:]) for p in compare_list(
-            ids[s:e], sizes[s:e], sketches[s:e], at[s:e], int(length[s]), similarity)]
+        edges, found = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]]), []
+        for s, e in zip(edges[:-1], edges[1:]):
+            rest = sizes[s:e], sketches[s:e], at[s:e], int(length[s]), similarity
+            found.extend(compare_apart(ids[s:e], roots[s:e], *rest) if again else compare_list(ids[s:e], *rest))
         if found:
             found = np.unique(np.sort(np.array(found, np.int64), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], names=["a", "b"])
@@ -248,10 +291,16 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5,
     classes = sketched.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "sketch")])
     classes = write_and_reload(classes, "shingle_classes")
-    pairs = write_and_reload(candidate_pairs(classes, similarity), "similar_pairs")
-    roots = connected_components(confirm(docs, classes, pairs, similarity, words, text), "a", "b")
-    linked = classes.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "set_id"))
+    linked, compared, links = classes.withColumn("root", F.col("set_id")), None, None
+    while True:
+        pairs = candidate_pairs(linked, similarity, again=compared is not None)
+        pairs = write_and_reload(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "similar_pairs")
+        found = write_and_reload(confirm(docs, classes, pairs, similarity, words, text), "near_copy_links")
+        if found.isEmpty():
+            break
+        links, compared = (found, pairs) if links is None else (links.union(found), compared.union(pairs))
+        roots = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
+        linked = classes.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = write_and_reload(linked.join(least, "root").select("set_id", "component_id"), "near_copy_classes")
     few = named.count() <= MAX_SHARED_IDS

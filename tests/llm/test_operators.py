@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_copies
+from ledgerline.llm import near_copies
 from ledgerline.llm.chat import format_conversations, loss_text, read_turns, training_text
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.exact_copies import group_exact_copies
@@ -177,3 +178,32 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
     text = prose(1, 49)  # 45 shingles, of which the shorter text has 37
     made = spark.createDataFrame([(1, text), (2, " ".join(text.split()[:41]))], "doc_id long, text string")
     assert [r.doc_id for r in keep_one_of_near_copies(spark, made, "").collect()] == [1]
+
+
+def edited(words: list[str], rng: random.Random, changes: int) -> list[str]:
+    """The same words with some replaced, at least five words apart from each other."""
+    words = list(words)
+    for place in rng.sample(range(len(words) // 5), changes):
+        words[5 * place + 2] = prose(rng.random(), 1) + "x"
+    return words
+
+
+@pytest.mark.parametrize("block", [20_000, 2])
+def test_chains_of_near_copies_equal_an_exact_join(spark, monkeypatch, block):
+    """Texts whose neighbours only are similar enough, with the weakest link in the middle."""
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    rng, texts = random.Random(11), []
+    for group in range(200 if block > 2 else 40):
+        chain = [prose(group, 400).split()]
+        for changes in (3, 6, 3):
+            chain.append(edited(chain[-1], rng, changes))
+        texts += [" ".join(words) for words in chain]
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i // 4 * 4, i):  # texts of different groups share next to nothing
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    assert len(set(root)) < len(texts) / 3
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in group_near_copies(made, 0.85).collect()} == dict(enumerate(root))

@@ -86,10 +86,9 @@ def retriever_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.rollup("report_id").agg(F.count(F.lit(1)).alias("n_cands"), F.avg("loss").alias("mean_loss"))
 
 
-def _top_items(spark: SparkSession, tables_dir: str):
+def _top_items(ranked: DataFrame, reps: DataFrame):
     """Top-5 evidence with candidate text and reading-order key, plus question reports."""
-    reps = _question_reports(spark, tables_dir)
-    top = ranked_evidence(spark, tables_dir).filter("in_top").select(
+    top = ranked.filter("in_top").select(
         F.col("report_id").alias("id"), "cand_key", "kind", "idx", "score", "rank"
     )
     meta = reps.select("id", F.col("qa.question").alias("question"), F.size("pre_text").alias("n_pre"))
@@ -107,18 +106,24 @@ def _finish(items: DataFrame, meta: DataFrame, ids: DataFrame | None = None) ->
     )
 
 
-def generator_context(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Generator input from the top retrieved evidence under a count and word budget."""
-    top, meta, scored_ids = _top_items(spark, tables_dir)
+def contexts_of(ranked: DataFrame, reports: DataFrame) -> DataFrame:
+    """Context keys and generator input of every report that has ranked evidence."""
+    top, meta, scored_ids = _top_items(ranked, reports)
     order = [F.col("score").desc(), F.when(F.col("kind") == "table", 0).otherwise(1), F.col("rank")]
     taken = RT.budget_walk(top, F.lit(0), F.lit(0), order=order)
-    return write_and_reload(_finish(taken, meta, scored_ids), "generator_context", path=path)
+    return _finish(taken, meta, scored_ids)
+
+
+def generator_context(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Generator input from the top retrieved evidence under a count and word budget."""
+    contexts = contexts_of(ranked_evidence(spark, tables_dir), _question_reports(spark, tables_dir))
+    return write_and_reload(contexts, "generator_context", path=path)
 
 
 def train_context_with_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All gold evidence, topped up with the best non-gold top-5 candidates under the budget."""
-    top, meta, _ = _top_items(spark, tables_dir)
     reps = _question_reports(spark, tables_dir)
+    top, meta, _ = _top_items(ranked_evidence(spark, tables_dir), reps)
     gold = reps.select("id", F.posexplode("qa.gold_inds").alias("_gpos", "g")).select(
         "id", F.col("g.key").alias("cand_key"), F.col("g.text").alias("text"),
     )

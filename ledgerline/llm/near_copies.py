@@ -293,8 +293,13 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5,
     classes = write_and_reload(classes, "shingle_classes")
     linked, compared, links = classes.withColumn("root", F.col("set_id")), None, None
     while True:
-        pairs = candidate_pairs(linked, similarity, again=compared is not None)
-        pairs = write_and_reload(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "similar_pairs")
+        if compared is None:
+            pairs = candidate_pairs(linked, similarity)
+        else:  # a set in none of the pairs led in all its lists, so it has met their members
+            met = compared.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+            pairs = candidate_pairs(linked.join(met, "set_id", "left_semi"), similarity, again=True)
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = write_and_reload(pairs, "similar_pairs")
         found = write_and_reload(confirm(docs, classes, pairs, similarity, words, text), "near_copy_links")
         if found.isEmpty():
             break

@@ -2,10 +2,11 @@
 
 Each job reads its table (a file or a folder that keeps receiving files) as
 a stream, keeps its running state in Spark's checkpointed state store, and
-writes the running result through ``foreachBatch``: batch ``b`` writes table
+stores through ``foreachBatch`` what a batch changed: batch ``b`` writes table
 version ``v=b`` with overwrite.  A batch replayed after a failure rewrites
-its own version, so a restart neither loses nor double-applies rows, and
-the newest version is always the current table.
+its own version, so a restart neither loses nor double-applies rows.  What a
+batch writes grows with its own rows, not with the table; readers take each
+key's newest row.
 
 Late rows are accepted: no job sets a watermark that would drop them, and
 every merge rule (first score, latest snapshot, distinct ids) is
@@ -14,10 +15,11 @@ order-independent, so arrival order never changes the final table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.functions.text import ws_token_count
 from ledgerline.operators import runs as R
@@ -25,7 +27,10 @@ from ledgerline.operators.retrieval import rank_scores
 from ledgerline.operators.stance import NEUTRAL, decode_reply
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import SCHEMAS
-from ledgerline.sources.writers import complete_versions, latest_version
+from ledgerline.sources.writers import complete_versions
+
+WHOLE_EVERY = 50
+"""One in so many stored versions holds the whole table."""
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,13 +54,8 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     return reader.parquet(source)
 
 
-def run_versioned(stream: DataFrame, root: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame],
-                  output_mode: str = "complete") -> None:
-    """Run ``stream`` to the end of the available input, writing ``finish(batch)`` as version b."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-
+def run_batches(stream: DataFrame, checkpoint: str, output_mode: str, write_batch: Callable[[DataFrame, int], None]) -> None:
+    """Run ``stream`` to the end of the available input."""
     q = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -66,6 +66,40 @@ def run_versioned(stream: DataFrame, root: str, checkpoint: str, finish: Callabl
     q.awaitTermination()
 
 
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key from its highest version ``v``."""
+    values = [c for c in rows.columns if c not in (*keys, "v")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "v").alias("newest"))
+    return newest.select(*keys, "newest.*")
+
+
+def run_keyed(stream: DataFrame, keys: Sequence[str], root: str, checkpoint: str) -> DataFrame:
+    """Run an aggregate over ``keys`` to the end of the available input and return its current rows.
+
+    A batch stores only the keys whose rows it changed.  Every ``WHOLE_EVERY``th
+    version holds the whole table instead, so readers merge a bounded number of
+    versions however long the stream has been running.
+    """
+    schema = StructType([*stream.schema.fields, StructField("v", LongType())])
+
+    def stored(spark: SparkSession, before: int | None = None) -> DataFrame:
+        versions = [v for v in complete_versions(spark, root) if before is None or v < before]
+        whole = max((v for v in versions if (v + 1) % WHOLE_EVERY == 0), default=0)
+        paths = [f"{root}/v={v}" for v in versions if v >= whole]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % WHOLE_EVERY == 0:
+            changed = batch.withColumn("v", F.lit(batch_id).cast("long"))
+            batch = newest_rows(stored(batch.sparkSession, batch_id).unionByName(changed), keys)
+        batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+
+    run_batches(stream, checkpoint, "update", write_batch)
+    return newest_rows(stored(stream.sparkSession), keys)
+
+
 def _folders(spark: SparkSession, name: str, root: str | None, checkpoint: str | None) -> tuple[str, str]:
     base = work_dir(spark, name)
     return root or f"{base}/table", checkpoint or f"{base}/checkpoint"
@@ -86,9 +120,8 @@ def reply_counts_stream(spark: SparkSession, source: str, root: str | None = Non
         F.count(F.when(F.col("pred") == F.col("true_label"), 1)).alias("n_correct"),
         F.count(F.when((F.col("pred") == NEUTRAL) & (F.col("true_label") != NEUTRAL), 1)).alias("n_undecided"),
     )
-    run_versioned(counts, root, checkpoint,
-                  lambda b: b.withColumn("accuracy", F.col("n_correct") / F.col("n_replies")))
-    return latest_version(spark, root)
+    current = run_keyed(counts, ["dataset", "seed"], root, checkpoint)
+    return current.withColumn("accuracy", F.col("n_correct") / F.col("n_replies"))
 
 
 def results_upsert_stream(spark: SparkSession, source: str, root: str | None = None, checkpoint: str | None = None,
@@ -101,13 +134,9 @@ def results_upsert_stream(spark: SparkSession, source: str, root: str | None = N
         *[F.col(m).alias(m) for m in R.RESULT_METRICS],
     )
     merged = rows.groupBy(*R.RESULT_KEY).agg(F.max(order).alias("_w"))
-
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select(*R.RESULT_KEY, *[F.col(f"_w.{m}").alias(m) for m in R.RESULT_METRICS],
-                        F.col("_w.written_at").alias("written_at"))
-
-    run_versioned(merged, root, checkpoint, finish)
-    return latest_version(spark, root)
+    current = run_keyed(merged, R.RESULT_KEY, root, checkpoint)
+    return current.select(*R.RESULT_KEY, *[F.col(f"_w.{m}").alias(m) for m in R.RESULT_METRICS],
+                          F.col("_w.written_at").alias("written_at"))
 
 
 def history_stream(spark: SparkSession, source: str, root: str | None = None, checkpoint: str | None = None,
@@ -120,22 +149,19 @@ def history_stream(spark: SparkSession, source: str, root: str | None = None, ch
         *[F.col(c).alias(c) for c in ["loss", "val_loss", "val_micro_f1", "val_macro_f1", "lr"]],
     )
     per_epoch = rows.groupBy("run_id", "epoch").agg(F.max(order).alias("_w"), F.max("logged_at").alias("_last"))
-
-    def finish(b: DataFrame) -> DataFrame:
-        epochs = b.select("run_id", "epoch", *[F.col(f"_w.{c}").alias(c) for c in
-                                               ["loss", "val_loss", "val_micro_f1", "val_macro_f1", "lr"]], "_last")
-        rep = R.history_report(epochs, monitor).select("run_id", "best_epoch").distinct()
-        best_value = R.history_report(epochs, monitor).filter(F.col("epoch") == F.col("best_epoch")).select(
-            "run_id", F.col("value").alias("best_value"))
-        summary = epochs.groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("n_epochs"), F.max("epoch").cast("int").alias("last_epoch"),
-            F.max("_last").alias("last_logged_at"),
-        )
-        return summary.join(rep, "run_id", "left").join(best_value, "run_id", "left").select(
-            "run_id", "n_epochs", "last_epoch", "best_epoch", "best_value", "last_logged_at")
-
-    run_versioned(per_epoch, root, checkpoint, finish)
-    return latest_version(spark, root)
+    current = run_keyed(per_epoch, ["run_id", "epoch"], root, checkpoint)
+    epochs = current.select("run_id", "epoch", *[F.col(f"_w.{c}").alias(c) for c in
+                                                 ["loss", "val_loss", "val_micro_f1", "val_macro_f1", "lr"]], "_last")
+    report = R.history_report(epochs, monitor)
+    best = report.groupBy("run_id").agg(
+        F.max("best_epoch").alias("best_epoch"),
+        F.max(F.when(F.col("epoch") == F.col("best_epoch"), F.col("value"))).alias("best_value"))
+    summary = epochs.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_epochs"), F.max("epoch").cast("int").alias("last_epoch"),
+        F.max("_last").alias("last_logged_at"),
+    )
+    return summary.join(best, "run_id", "left").select(
+        "run_id", "n_epochs", "last_epoch", "best_epoch", "best_value", "last_logged_at")
 
 
 def top_evidence_stream(spark: SparkSession, source: str, k: int = 5, root: str | None = None,
@@ -144,13 +170,9 @@ def top_evidence_stream(spark: SparkSession, source: str, k: int = 5, root: str
     root, checkpoint = _folders(spark, "evidence_stream", root, checkpoint)
     rows = read_stream(spark, source, "evidence_scores", files_per_batch)
     first = rows.groupBy("report_id", "cand_key").agg(F.min(F.struct("batch_pos", "logit_1")).alias("_f"))
-
-    def finish(b: DataFrame) -> DataFrame:
-        ranked = rank_scores(b.select("report_id", "cand_key", F.col("_f.logit_1").alias("score")), k)
-        return ranked.filter("in_top").select("report_id", "cand_key", "score", "rank")
-
-    run_versioned(first, root, checkpoint, finish)
-    return latest_version(spark, root)
+    current = run_keyed(first, ["report_id", "cand_key"], root, checkpoint)
+    ranked = rank_scores(current.select("report_id", "cand_key", F.col("_f.logit_1").alias("score")), k)
+    return ranked.filter("in_top").select("report_id", "cand_key", "score", "rank")
 
 
 def document_ingest_stream(spark: SparkSession, source: str, root: str | None = None, checkpoint: str | None = None,
@@ -165,7 +187,8 @@ def document_ingest_stream(spark: SparkSession, source: str, root: str | None =
     rows = read_stream(spark, source, "corpus_files", files_per_batch).filter(F.col("value").isNotNull())
     docs = rows.select("file_id", "group_name", "file_path", F.col("value").alias("text"), "modified_at",
                        ws_token_count("value").cast("long").alias("n_tokens"))
-    run_versioned(docs, root, checkpoint, lambda b: b, output_mode="append")
+    run_batches(docs, checkpoint, "append",
+                lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}"))
     return document_table(spark, root)
 
 

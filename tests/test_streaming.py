@@ -18,7 +18,7 @@ def _stage(spark, src_dir, table, folder, parts):
     """Copy a table into ``parts`` files of a fresh folder, in arrival order (made-up arrival for the test)."""
     df = spark.read.parquet(f"{src_dir}/{table}.parquet")
     order = {"run_results": "written_at", "labeller_replies": "received_at", "evidence_scores": "batch_pos",
-             "corpus_files": "modified_at"}[table]
+             "corpus_files": "modified_at", "run_history": "logged_at"}[table]
     ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     for p in range(1, parts + 1):
         ranked.filter(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part{p}")
@@ -82,3 +82,38 @@ def test_document_ingest_keeps_latest_copy(spark, mid_dir):
     final = S.document_ingest_stream(spark, watched, **kw)
     src = spark.read.parquet(f"{mid_dir}/corpus_files.parquet").filter(F.col("value").isNotNull())
     assert final.count() == src.select("file_id").distinct().count()
+
+
+def test_history_stream_over_many_batches_matches_the_whole_table(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(S, "WHOLE_EVERY", 3)
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    staged = _stage(spark, mid_dir, "run_history", f"{base}/staged", 5)
+    watched = f"{base}/in"
+    os.makedirs(watched)
+    kw = dict(root=f"{base}/table", checkpoint=f"{base}/ck", files_per_batch=1)
+    for upto in (2, 5):
+        _arrive("run_history", staged, watched, upto)
+        final = S.history_stream(spark, watched, **kw)
+    log = spark.read.parquet(f"{mid_dir}/run_history.parquet")
+    report = R.history_report(R.dedup_epochs(log)).filter("epoch = best_epoch").select("run_id", "best_epoch", "value")
+    seen = log.groupBy("run_id").agg(F.countDistinct("epoch"), F.max("epoch"), F.max("logged_at").alias("last"))
+    expected = seen.join(report, "run_id", "left").select("run_id", "count(DISTINCT epoch)", "max(epoch)", "best_epoch", "value", "last")
+    assert normalised(final.collect()) == normalised(expected.collect())
+
+
+def test_a_batch_stores_only_what_it_changed(spark, monkeypatch):
+    monkeypatch.setattr(S, "WHOLE_EVERY", 4)
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    watched = f"{base}/in"
+    os.makedirs(watched)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.SCHEMAS["evidence_scores"])
+    kw = dict(root=f"{base}/table", checkpoint=f"{base}/ck", files_per_batch=1)
+    for batch in range(6):  # one new report in each batch, and an earlier place for the first candidate in the third
+        rows = [(batch, f"r{batch}", "text_0", 0.0, float(batch), 10 + batch)]
+        rows += [(9, "r0", "text_0", 0.0, 7.0, 1)] if batch == 2 else []
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/staged/part{batch}")
+        _arrive("evidence_scores", [f"{base}/staged/part{b}" for b in range(batch + 1)], watched, batch + 1)
+        final = S.top_evidence_stream(spark, watched, **kw)
+    stored = [spark.read.parquet(f"{base}/table/v={v}").count() for v in range(6)]
+    assert stored == [1, 1, 2, 4, 1, 1]
+    assert {r.report_id: r.score for r in final.collect()} == {"r0": 7.0, **{f"r{b}": float(b) for b in range(1, 6)}}

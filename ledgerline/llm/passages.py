@@ -32,6 +32,12 @@ SEGMENT = 1 << 22
 MAX_SHARED_ROWS = 5_000_000
 """A list of row numbers up to this length is sent to all tasks; longer ones are joined."""
 
+CROWD = 20_000
+"""The surroundings of an anchor go to one task up to this number; beyond it, their windows are dealt out to all tasks."""
+
+PARTS = 1024
+"""A window that many rows share is looked for in so many parts of them at a time."""
+
 CODE = mix(np.arange(1, 257, dtype=U64) * U64(BASE))
 
 
@@ -144,6 +150,35 @@ def repeated_windows(members: DataFrame) -> DataFrame:
         compare, "row long, start long, stop long")
 
 
+def repeated_windows_of_crowds(members: DataFrame) -> DataFrame:
+    """The same byte ranges where anchors have too many surroundings for one task.
+
+    Every window becomes a row.  Its first occurrence is the least of those in
+    each part of the rows; all others stand later.
+    """
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("around"))
+            n = np.diff(offsets) - LENGTH + 1
+            owner = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            code = run_codes(data, LENGTH)[offsets[owner] + place].view(np.int64)
+            anchor, doc, row = (batch.column(c).take(pa.array(owner)) for c in ("anchor", "doc_id", "row"))
+            start = batch.column("first").to_numpy()[owner] + place
+            yield pa.RecordBatch.from_arrays(
+                [anchor, doc, row, pa.array(start), pa.array(code)], names=["anchor", "doc_id", "row", "start", "code"])
+
+    found = members.select("anchor", "doc_id", "row", "first", "around").mapInArrow(
+        windows, "anchor long, doc_id long, row long, start long, code long")
+    found = write_and_reload(found.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(PARTS))), "crowded_windows")
+    window = ["anchor", "code"]
+    parts = found.groupBy(*window, "part").agg(F.min(F.struct("doc_id", "row", "start")).alias("least"), F.count("*").alias("n"))
+    least = parts.groupBy(*window).agg(F.min("least").alias("least"), F.sum("n").alias("n")).filter("n > 1")
+    least = parts.select(*window, "part").join(least.drop("n"), window)
+    later = found.join(least, [*window, "part"]).filter("row <> least.row or start <> least.start")
+    return later.select("row", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
 def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, ``removed`` (byte ranges) and ``kept_text`` (the remaining bytes).
 
@@ -169,7 +204,14 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     members = write_and_reload(members, "surroundings")
     inside = members.filter("seen").select(
         "row", F.col("first").alias("start"), (F.col("first") + F.conv(F.hex(F.reverse("around")), 16, 10).cast("long")).alias("stop"))
-    found = repeated_windows(members.filter("not seen")).union(inside)
+    members = members.filter("not seen")
+    crowds = write_and_reload(members.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"), "crowded_anchors")
+    n_crowds = crowds.count()
+    if n_crowds:
+        crowds = F.broadcast(crowds) if n_crowds <= MAX_SHARED_ROWS else crowds
+        inside = inside.union(repeated_windows_of_crowds(members.join(crowds, "anchor", "left_semi")))
+        members = members.join(crowds, "anchor", "left_anti")
+    found = repeated_windows(members).union(inside)
     found = found.union(copies.select("row", F.lit(0).cast("long"), "size")).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("found"))
     return cut_ranges(rows.join(found, "row", "left"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_copies
-from ledgerline.llm import near_copies
+from ledgerline.llm import near_copies, passages
 from ledgerline.llm.chat import format_conversations, loss_text, read_turns, training_text
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.exact_copies import group_exact_copies
@@ -93,7 +93,10 @@ def test_overlaps_in_one_and_many_blocks(spark, docs, none, block_windows):
     assert mark_overlaps(none, items).count() == 0 and mark_overlaps(docs, items.limit(0)).count() == docs.count()
 
 
-def test_repeated_passages(docs, none):
+@pytest.mark.parametrize("crowd", [20_000, 0, 2])
+def test_repeated_passages(docs, none, monkeypatch, crowd):
+    """Whether anchors are compared in one task, window by window in many, or some in each way."""
+    monkeypatch.setattr(passages, "CROWD", crowd)
     got = sorted(((r.doc_id, bytes(r.kept_text)) for r in remove_repeated_passages(docs).filter("doc_id is not null").collect()))
     seen, want = set(), []
     for i, text in sorted((r.doc_id, (r.text or "").encode()) for r in docs.collect() if r.doc_id is not None):

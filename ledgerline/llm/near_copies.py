@@ -187,10 +187,17 @@ def compare_apart(
                 yield ids[i], ids[j]
 
 
-def candidate_pairs(classes: DataFrame, similarity: float, again: bool = False) -> DataFrame:
+def with_roots(sets: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``sets`` with the ``root`` of each one, which is the set itself where links lead nowhere."""
+    if roots is None:
+        return sets.withColumn("root", F.col("set_id"))
+    return sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+
+
+def candidate_pairs(classes: DataFrame, similarity: float, roots: DataFrame | None = None) -> DataFrame:
     """Distinct pairs (a, b) of set ids that share an inverted list, look similar by their sketches and have different roots.
 
-    The first time, members of a list lead in turn; ``again``, all of them are compared.
+    Without ``roots``, members of a list lead in turn; with them, all of different roots are compared.
     """
     def runs(length: int) -> F.Column:
         return F.transform(F.sequence(F.lit(1), F.size("first") - length + 1), lambda i: F.struct(
@@ -201,7 +208,7 @@ def candidate_pairs(classes: DataFrame, similarity: float, again: bool = False)
     keys = F.concat(*[
         F.when((size >= max(least, length)) & (F.lit(True) if most is None else size <= most), runs(length)).otherwise(none)
         for length, least, most in run_lengths(similarity)])
-    listed = classes.select("set_id", "root", F.explode(keys).alias("run")).select("set_id", "root", "run.*")
+    listed = with_roots(classes.select("set_id", "n_shingles", "first"), roots).select("set_id", "root", F.explode(keys).alias("run")).select("set_id", "root", "run.*")
     shared = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
     shared = shared.filter("least <> most").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
@@ -233,7 +240,7 @@ def candidate_pairs(classes: DataFrame, similarity: float, again: bool = False)
         edges, found = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]]), []
         for s, e in zip(edges[:-1], edges[1:]):
             rest = sizes[s:e], sketches[s:e], at[s:e], int(length[s]), similarity
-            found.extend(compare_apart(ids[s:e], roots[s:e], *rest) if again else compare_list(ids[s:e], *rest))
+            found.extend(compare_apart(ids[s:e], roots[s:e], *rest) if roots is not None else compare_list(ids[s:e], *rest))
         if found:
             found = np.unique(np.sort(np.array(found, np.int64), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], names=["a", "b"])
@@ -291,21 +298,22 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5,
     classes = sketched.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "first", "sketch")])
     classes = write_and_reload(classes, "shingle_classes")
-    linked, compared, links = classes.withColumn("root", F.col("set_id")), None, None
+    compared = write_and_reload(candidate_pairs(classes, similarity), "similar_pairs")
+    # a set in none of the pairs led in all its lists, so it has met their members: further passes do without it
+    met = write_and_reload(compared.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "met_sets")
+    met = F.broadcast(met) if met.count() <= MAX_SHARED_IDS else met
+    apart = write_and_reload(classes.join(met, "set_id", "left_semi"), "met_classes")
+    pairs, links, roots = compared, None, None
     while True:
-        if compared is None:
-            pairs = candidate_pairs(linked, similarity)
-        else:  # a set in none of the pairs led in all its lists, so it has met their members
-            met = compared.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-            pairs = candidate_pairs(linked.join(met, "set_id", "left_semi"), similarity, again=True)
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = write_and_reload(pairs, "similar_pairs")
         found = write_and_reload(confirm(docs, classes, pairs, similarity, words, text), "near_copy_links")
         if found.isEmpty():
             break
-        links, compared = (found, pairs) if links is None else (links.union(found), compared.union(pairs))
+        links = found if links is None else links.union(found)
         roots = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
-        linked = classes.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        pairs = candidate_pairs(apart, similarity, roots).join(compared, ["a", "b"], "left_anti")
+        pairs = write_and_reload(pairs, "similar_pairs")
+        compared = compared.union(pairs)
+    linked = with_roots(classes.select("set_id", "doc_id"), roots)
     least = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = write_and_reload(linked.join(least, "root").select("set_id", "component_id"), "near_copy_classes")
     few = named.count() <= MAX_SHARED_IDS

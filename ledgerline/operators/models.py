@@ -1,4 +1,4 @@
-"""Spark ML baselines: sentence classifiers, a token tagger and an evidence scorer.
+"""Spark ML baselines: sentence classifiers and an evidence scorer.
 
 Fine-tuned language models are single-GPU trainers; here each task keeps its
 inputs, outputs and metrics but trains a Spark ML pipeline, so fitting and
@@ -52,36 +52,6 @@ def predictions(scored: DataFrame) -> DataFrame:
     ).withColumn("confidence", best)
 
 
-def token_feature_strings(tokens: Column) -> Column:
-    """Per token: hashed-feature strings for the word, its shape and its neighbours."""
-
-    def shape(t: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(F.regexp_replace(t, r"(?U)\d", "0"), r"(?U)[^\W\d_]", "a"), r"(.)\1+", "$1$1")
-
-    n = F.size(tokens)
-
-    def feats(t: Column, i: Column) -> Column:
-        prev = F.when(i > 0, F.get(tokens, i - 1)).otherwise(F.lit("<s>"))
-        nxt = F.when(i < n - 1, F.get(tokens, i + 1)).otherwise(F.lit("</s>"))
-        low = F.lower(t)
-        return F.array(
-            F.concat(F.lit("w="), low), F.concat(F.lit("s="), shape(t)), F.concat(F.lit("p="), F.lower(prev)),
-            F.concat(F.lit("n="), F.lower(nxt)), F.concat(F.lit("ps="), shape(prev)), F.concat(F.lit("ns="), shape(nxt)),
-            F.concat(F.lit("suf="), F.substring(low, -3, 3)), F.concat(F.lit("pre="), F.substring(low, 1, 3)),
-            F.concat(F.lit("cap="), (F.substring(t, 1, 1) != F.lower(F.substring(t, 1, 1))).cast("string")),
-        )
-
-    return F.transform(tokens, feats)
-
-
-def fit_token_tagger(tokens: DataFrame, num_features: int = 1 << 12, reg: float = 1e-4, max_iter: int = 40) -> PipelineModel:
-    """One tag id per token from hashed word, shape and neighbour features (frame: feats, label)."""
-    return Pipeline(stages=[
-        HashingTF(inputCol="feats", outputCol="features", numFeatures=num_features),
-        classifier(reg, max_iter),
-    ]).fit(tokens)
-
-
 class RecallEvaluator(Evaluator):
     """Recall of gold evidence among each report's first ``k`` candidates, ranked by a model's probability.
 

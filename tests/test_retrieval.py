@@ -6,8 +6,10 @@ import collections
 import math
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.retrieval import tfidf_by_report, tfidf_scores
 from ledgerline.plans import retrieval
 
 
@@ -65,3 +67,17 @@ def test_training_pairs_sample_three_negatives_per_positive(spark, mid_dir):
     assert neg == min(3 * pos, all_neg)
     again = retrieval.training_pairs(spark, mid_dir).filter("label = 0").select("id", "cand_key")
     assert again.exceptAll(pairs.filter("label = 0").select("id", "cand_key")).count() == 0
+
+
+def test_cosines_are_fitted_inside_each_report(spark):
+    lists = spark.createDataFrame(
+        [("a", "net income rose", [("text_0", "net income"), ("text_1", "net loss"), ("text_2", None)]),
+         ("b", None, [("text_0", "net income")]), ("c", "income", [])],
+        "id string, question string, candidates array<struct<cand_key: string, text: string>>")
+    scored = tfidf_by_report(lists)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()  # no report is shuffled or sorted for it
+    got = {(r["id"], r["cand_key"]): r["score"] for r in scored.collect()}
+    net, rare = math.log(4 / 3) + 1, math.log(4 / 2) + 1
+    assert got == pytest.approx({("a", "text_0"): 1.0, ("a", "text_1"): net * net / (net * net + rare * rare), ("a", "text_2"): 0.0, ("b", "text_0"): 0.0})
+    rows = lists.select("id", "question", F.inline("candidates"))
+    assert {(r["id"], r["cand_key"]): r["score"] for r in tfidf_scores(rows).collect()} == pytest.approx(got)

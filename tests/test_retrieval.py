@@ -81,3 +81,12 @@ def test_cosines_are_fitted_inside_each_report(spark):
     assert got == pytest.approx({("a", "text_0"): 1.0, ("a", "text_1"): net * net / (net * net + rare * rare), ("a", "text_2"): 0.0, ("b", "text_0"): 0.0})
     rows = lists.select("id", "question", F.inline("candidates"))
     assert {(r["id"], r["cand_key"]): r["score"] for r in tfidf_scores(rows).collect()} == pytest.approx(got)
+
+
+def test_texts_with_the_same_terms_tie_in_any_order(spark):
+    words = [f"term{k}" for k in range(40)]
+    texts = [("text_0", " ".join(words)), ("text_1", " ".join(words[::-1])), *((f"text_{k}", " ".join(words[k::k])) for k in range(2, 9))]
+    lists = spark.createDataFrame([("a", " ".join(words[5:25]), texts)],
+                                  "id string, question string, candidates array<struct<cand_key: string, text: string>>")
+    scores = {r["cand_key"]: r["score"] for r in tfidf_by_report(lists).collect()}
+    assert scores["text_0"] == scores["text_1"] > 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import code_point_pieces
 from ledgerline.operators import tagging as T
 from ledgerline.plans import tagging
+from ledgerline.sources.writers import in_small_tasks
 
 
 def _spans(spark, tags):
@@ -103,3 +104,9 @@ def test_prediction_scoring_counts(spark):
     micro = out["micro avg"]
     assert micro["precision"] == pytest.approx(1 / 2) and micro["recall"] == pytest.approx(1 / 3)
     assert micro["accuracy"] == pytest.approx(6 / 8)
+
+
+def test_wide_rows_are_written_by_tasks_of_bounded_size(spark):
+    rows = spark.range(5000, numPartitions=1).withColumnRenamed("id", "sent_id")
+    sizes = [r["n"] for r in in_small_tasks(rows, "sent_id", most=100).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200

@@ -16,81 +16,123 @@ result.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import slices
+from ledgerline.llm.words import SPACED, byte_flags, slices, text_bytes
 
 NO_ID = -(1 << 63)
 ENTRY = 200
 """Bytes that a kept piece takes beside its letters and ids."""
 
-CLOSING = frozenset(".,!")
+CLOSING = ~byte_flags([(ord(c), ord(c)) for c in ".,!"])
 PARTS = "part int, name string, n_docs long, n_ids long, kind string"
 TOKENS = "doc_id long, start long, n_tokens long, ids binary"
 
 
+def merged_letters(tokenizer) -> dict[int, str]:
+    """What the tokenizer's merges read for each letter of up to two bytes that it keeps in one run with others."""
+    out, normal = {}, tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    if tokenizer.pre_tokenizer is None or any(t.content[:1].isalpha() for t in tokenizer.get_added_tokens_decoder().values()):
+        return out
+    for letter in filter(str.isalpha, map(chr, range(0x800))):
+        runs = tokenizer.pre_tokenizer.pre_tokenize_str(normal(f"q{letter}q"))
+        if len(runs) == 1 and runs[0][0][0] == runs[0][0][-1] == "q":
+            out[ord(letter)] = runs[0][0][1:-1]
+    word = "".join(map(chr, out))
+    direct = [t.id for t in tokenizer.model.tokenize(word.translate(out))]
+    return out if direct == tokenizer.encode(word, add_special_tokens=False).ids else {}
+
+
 class PieceEncoder:
     """Encodes texts by their distinct white-space separated pieces.
 
     For tokenizers that drop white space and never join what it separates, the
     ids of a text are those of its pieces in a row.  A closing '.', ',' or '!'
-    after a letter or digit is a piece of its own, and ASCII words are lower-cased first if the tokenizer
-    does so.  Ids of pieces are kept while they take less than ``room`` bytes, then those of the last
-    batches only, so common words are encoded once.
+    after a letter or digit is a piece of its own, and a capital that starts a
+    word becomes a small letter first if the tokenizer lower-cases.  Ids of
+    pieces are kept until they take ``room`` bytes, then only those met again
+    before the next ``room`` bytes, so common words are encoded once.
     """
 
     def __init__(self, tokenizer_json: str, room: int = 24 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.room = Tokenizer.from_str(tokenizer_json), {}, room
-        # does the tokenizer lower-case letters and keep a run of them in one piece?
-        tried = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("qzxKJvthe", "qzxkjvthe")]
-        self.lower = tried[0] == tried[1] == [t.id for t in self.tokenizer.model.tokenize("qzxkjvthe")]
+        self.tokenizer, self.room, self.held = Tokenizer.from_str(tokenizer_json), room, 0
+        self.known: dict[str, bytes] = {}
         self.past: dict[str, bytes] = {}
-        self.held = 0
-
-    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text followed by ``end_id``, and the number of ids per text."""
-        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-        coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        parts = [(p[:-1], p[-1]) if p[-1:] in CLOSING and p[-2:-1].isalnum() else (p, "") for p in distinct]
-        if self.lower:
-            parts = [(p.lower(), end) if p.isascii() and p.isalpha() else (p, end) for p, end in parts]
-        found = {p: self.known.get(p) or self.past.get(p) for p in {"", *CLOSING, *(p for p, _ in parts)}}
-        new = [p for p, ids in found.items() if ids is None]
-        if self.lower:  # such words are one input of the vocabulary's merges, unchanged by all steps before
-            plain, merge = [p for p in new if p.isascii() and p.isalpha()], self.tokenizer.model.tokenize
-            found.update((p, array("I", [t.id for t in merge(p)]).tobytes()) for p in plain)
-            new = [p for p in new if found[p] is None]
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            coded_batch = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            found.update(zip(some, (array("I", e.ids).tobytes() for e in coded_batch)))
+        self.letters = merged_letters(self.tokenizer)
+        self.word = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)").fullmatch
+        self.lower = all(self.letters.get(c) == chr(c + 32) for c in range(65, 91))
+        self.ends_word = np.zeros(0x800, bool)  # characters after which a closing mark stands alone
+        self.ends_word[[*range(48, 58), *self.letters]] = True
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pieces, and the n + 1 places at which those of the n texts start and end."""
+        data, offsets = text_bytes(texts)
+        filled = SPACED[data]
+        first = filled.copy()
+        first[1:] &= ~filled[:-1]
+        begins = offsets[:-1][offsets[:-1] < len(data)]
+        first[begins] = filled[begins]
+        closing = np.flatnonzero(CLOSING[data] & ~first)
+        after = np.minimum(closing + 1, len(data) - 1)
+        closing = closing[(after == closing) | first[after] | ~filled[after]]
+        before, lead = data[closing - 1].astype(np.int64), data[closing - 2].astype(np.int64)
+        two = (before >> 6 == 0b10) & (lead >> 5 == 0b110)
+        point = np.where(two, (lead & 31) << 6 | before & 63, np.where(before < 128, before, 0))
+        first[closing[self.ends_word[point]]] = True
+        letters, starts = data[filled], np.flatnonzero(first[filled])
+        if self.lower:  # before an ASCII letter only, as a combining mark could belong to the capital
+            capital = starts[:-1][(letters[starts[:-1]] - 65 < 26) & ((letters[starts[:-1] + 1] | 32) - 97 < 26)]
+            letters[capital] += 32
+        ends = np.append(starts, len(letters)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(letters))
+        return pieces, np.searchsorted(np.flatnonzero(first), offsets)
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each of the distinct pieces."""
+        runs = list(map(self.known.get, pieces))
+        found = {p: self.past.get(p) for p, ids in zip(pieces, runs) if ids is None}
+        rest = []
+        for p in [p for p, ids in found.items() if ids is None]:
+            if self.word(p):  # such words are one input of the merges
+                found[p] = array("I", [t.id for t in self.tokenizer.model.tokenize(p.translate(self.letters))]).tobytes()
+            else:
+                rest.append(p)
+        for at in range(0, len(rest), 20_000):
+            some = rest[at : at + 20_000]
+            coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found.update(zip(some, (array("I", e.ids).tobytes() for e in coded)))
         size = sum(map(len, found)) + sum(map(len, found.values())) + ENTRY * len(found)
         if self.held + size > self.room:
             self.past, self.known, self.held = self.known, {}, 0
         self.held += size
         self.known.update(found)
-        runs = [found[p] + found[end] if end else found[p] for p, end in parts]
+        return [found[p] if ids is None else ids for p, ids in zip(pieces, runs)]
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, each text followed by ``end_id``, and the number of ids per text."""
+        pieces, bounds = self.split(texts)
+        coded = pieces.dictionary_encode()
+        runs = self.encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         flat = np.frombuffer(b"".join(runs), "<u4")
         length = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
         place = coded.indices.to_numpy(zero_copy_only=False)
         size = length[place]
         total = np.concatenate([[0], np.cumsum(size)])
         ids = flat[np.repeat((np.cumsum(length) - length)[place] - total[:-1], size) + np.arange(total[-1])]
-        ends = total[pieces.offsets.to_numpy()[1:] - pieces.offsets[0].as_py()]
+        ends = total[bounds[1:]]
         return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
 

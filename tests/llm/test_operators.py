@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from ledgerline.llm.mixing import mix_sources, training_order
 from ledgerline.llm.near_copies import group_near_copies, run_lengths
 from ledgerline.llm.overlaps import mark_overlaps
 from ledgerline.llm.passages import remove_repeated_passages
-from ledgerline.llm.token_files import read_token_files, write_token_files
+from ledgerline.llm.token_files import PieceEncoder, read_token_files, write_token_files
 from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.session import work_dir
 
@@ -126,6 +127,33 @@ def test_token_files_round_trip(spark, docs, none):
     assert read_token_files(spark, folder).count() == 0
 
 
+@pytest.fixture(scope="module")
+def word_model() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def test_ids_of_odd_letters_equal_the_tokenizer(word_model):
+    """Texts made up of letters that change when lower-cased or composed, closing marks and control text."""
+    encoder, rng = PieceEncoder(word_model), random.Random(8)
+    parts = [*"aHzS'.,!?-<|>09 \n\x1c\xa0\0éßİΣςЖא²…中한", "\u0301", "\u0331", "\u2003", "'ll", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["İ.", "H\u0331.", None, "", *("".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(5000))]
+    ids, counts = encoder(pa.array(texts), 2)
+    want = [[*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert counts.tolist() == list(map(len, want)) and ids.tolist() == [i for w in want for i in w]
+
+
+def test_known_words_are_not_encoded_again(word_model):
+    """Words that return after many batches of other known words, all within the room for kept ids."""
+    encoder = PieceEncoder(word_model, room=1 << 20)
+    rare, common = pa.array([prose(11, 1000)]), pa.array([prose(12, 1000)])
+    first = encoder(rare, 2)[0].tolist()
+    for _ in range(50):
+        encoder(common, 2)
+    encoder.tokenizer = None
+    assert encoder(rare, 2)[0].tolist() == first
+
+
 def test_mix_reaches_targets(spark, none):
     rows = [(i, prose(i, 20 + i % 30), None, ("a", "b", "c", None)[min(i % 8, 3)], None, None) for i in range(800)]
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA))

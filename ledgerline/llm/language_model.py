@@ -64,10 +64,9 @@ def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def sums_by_token(tokens: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sum of the rows of ``values`` for every output number."""
-    out, order = np.zeros((END + 1, values.shape[1]), np.float32), np.argsort(tokens, kind="stable")
-    found, first = np.unique(tokens[order], return_index=True)
-    out[found] = np.add.reduceat(values[order], first, axis=0)
-    return out
+    width = values.shape[1]
+    cells = (tokens[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), (END + 1) * width).reshape(-1, width).astype(np.float32)
 
 
 class LogBilinearModel:
@@ -106,11 +105,10 @@ class LogBilinearModel:
             if not len(real):
                 continue
             n = min(batch, len(tokens) - at)
-            before, words = tokens[at - CONTEXT : at + n - 1], tokens[at : at + n][real]
-            embedded = self.inputs[before]
-            expected = sum(embedded[k : k + n] * self.places[k] for k in range(CONTEXT))[real]
+            before, words = (t.astype(np.intp) for t in (tokens[at - CONTEXT : at + n - 1], tokens[at : at + n][real]))
+            expected = expectations(self.inputs * self.places[:, None], before, real)
             noise = np.searchsorted(edges, (np.arange(DRAWN) + rng.random()) / DRAWN).clip(0, END)  # evenly over the shares
-            followed, drawn = self.outputs[words], self.outputs[noise]
+            followed, drawn = self.outputs.take(words, axis=0), self.outputs[noise]
             score = np.einsum("bd,bd->b", followed, expected) + self.bias[words, 0] - noise_log[words]
             error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - 1)[:, None]
             wrong = expected @ -drawn.T
@@ -118,37 +116,56 @@ class LogBilinearModel:
             np.exp(np.minimum(wrong, 30, out=wrong), out=wrong)
             wrong += 1
             np.divide(np.float32(NOISE / DRAWN), wrong, out=wrong)
+            followed *= error
+            followed += wrong @ drawn
             back = np.zeros((n, WIDTH), np.float32)
-            back[real] = error * followed + wrong @ drawn
-            spread = np.zeros_like(embedded)
+            back[real] = followed
+            embedded = self.inputs.take(before, axis=0)
+            spread, part = np.zeros_like(embedded), np.empty_like(back)
             for k in range(CONTEXT):
-                spread[k : k + n] += back * self.places[k]
-            slope = sums_by_token(words, np.concatenate([error * expected, error], axis=1))
-            np.add.at(slope, noise, np.concatenate([wrong.T @ expected, wrong.sum(axis=0)[:, None]], axis=1))
-            places = np.stack([np.einsum("bd,bd->d", back, embedded[k : k + n]) for k in range(CONTEXT)])
-            slopes = [sums_by_token(before, spread), slope[:, :WIDTH], places, slope[:, WIDTH:]]
+                spread[k : k + n] += np.multiply(back, self.places[k], out=part)
+            met = np.concatenate([words, noise])
+            slopes = [
+                sums_by_token(before, spread),
+                sums_by_token(met, np.concatenate([error * expected, wrong.T @ expected])),
+                np.stack([np.einsum("bd,bd->d", back, embedded[k : k + n]) for k in range(CONTEXT)]),
+                sums_by_token(met, np.concatenate([error, wrong.sum(axis=0)[:, None]]))]
             for table, speed, change in zip(self.tables(), self.speeds, slopes):
-                change = change / np.float32(len(real))
+                change /= np.float32(len(real))
                 speed += change * change
-                table -= np.float32(rate) * change / np.sqrt(speed)
-
-    def log10(self, tokens: np.ndarray, before: np.ndarray, batch: int = 8192) -> np.ndarray:
-        """Normalised log-probability of every token after its context."""
-        out, turned = np.zeros(len(tokens)), np.ascontiguousarray(self.outputs.T)
-        for at in range(0, len(tokens), batch):
-            near, some = before[at : at + batch], tokens[at : at + batch]
-            expected = sum(self.inputs[near[:, k]] * self.places[k] for k in range(CONTEXT))
-            score = expected @ turned + self.bias[:, 0]
-            out[at : at + batch] = score[np.arange(len(some)), some] - np.log(np.exp(score).sum(axis=1) + TINY)
+                change *= np.float32(rate)
+                change /= np.sqrt(speed)
+                table -= change
+
+    def log10(self, tokens: np.ndarray, at: np.ndarray, batch: int = 1024) -> np.ndarray:
+        """Normalised log-probability of the tokens ``at`` these places, each of which has ``CONTEXT`` tokens before it."""
+        out, turned = np.zeros(len(at)), np.ascontiguousarray(self.outputs.T)
+        placed, odds = self.inputs * self.places[:, None], np.exp(self.bias[:, 0])
+        for first in range(0, len(at), batch):
+            here = at[first : first + batch]
+            score, some = expectations(placed, tokens, here - CONTEXT) @ turned, tokens[here]
+            found = score[np.arange(len(here)), some] + self.bias[some, 0]
+            out[first : first + batch] = found - np.log(np.exp(score, out=score) @ odds + TINY)
         return out / np.log(10)
 
 
-def contexts(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The tokens before each token; ends stand before a text's start."""
-    padded = np.concatenate([np.full(CONTEXT, END, np.int64), tokens])
-    near = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[:-1]
-    missing = CONTEXT - (np.arange(len(tokens)) - start)
-    return np.where(np.arange(CONTEXT) < missing[:, None], END, near)
+def expectations(placed: np.ndarray, tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The embedding predicted by the ``CONTEXT`` tokens from each ``start`` on.
+
+    ``placed`` holds what every token adds to it at each place.
+    """
+    out = placed[0].take(tokens[start], axis=0)
+    for k in range(1, CONTEXT):
+        out += placed[k].take(tokens[start + k], axis=0)
+    return out
+
+
+def with_starts(tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with ``CONTEXT`` ends before each text, and where the texts' own tokens stand among them."""
+    place = np.arange(len(tokens)) + np.repeat(np.arange(1, len(ends)) * CONTEXT, np.diff(ends))
+    out = np.full(len(tokens) + (len(ends) - 1) * CONTEXT, END, tokens.dtype)
+    out[place] = tokens
+    return out, place
 
 
 def output_tokens(column: pa.Array, top: np.ndarray) -> tuple:
@@ -186,10 +203,9 @@ def train_model(texts: DataFrame, top: np.ndarray, share: np.ndarray, n_tokens:
                     own = LogBilinearModel(share)
                     own.restore(start.value)
                 data, ends = text_bytes(batch.column("tokens"))
-                place = np.arange(len(data)) + np.repeat(np.arange(1, len(ends)) * CONTEXT, np.diff(ends))
-                tokens = np.full(len(data) + batch.num_rows * CONTEXT, END, np.uint8)
+                tokens, place = with_starts(data, ends)
                 inside = np.zeros(len(tokens), bool)
-                tokens[place], inside[place] = data, True
+                inside[place] = True
                 own.learn(tokens, inside, rng)
                 seen += len(data)
             if seen:
@@ -269,8 +285,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
             offsets = np.searchsorted(np.flatnonzero(~frequent), words).astype(np.int32)
             neural = np.zeros(batch.num_rows)
             if model:
-                near = contexts(tokens, np.repeat(ends[:-1], np.diff(ends)))
-                neural = np.add.reduceat(model.log10(tokens, near), ends[:-1])
+                neural = np.add.reduceat(model.log10(*with_starts(tokens, ends)), ends[:-1])
 
             def per(values: np.ndarray) -> np.ndarray:
                 return np.bincount(doc, values, len(words) - 1)

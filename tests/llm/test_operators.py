@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from ledgerline.llm import near_copies, passages
 from ledgerline.llm.chat import format_conversations, loss_text, read_turns, training_text
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.exact_copies import group_exact_copies
-from ledgerline.llm.language_model import score_texts
+from ledgerline.llm.language_model import CONTEXT, END, LogBilinearModel, score_texts, with_starts
 from ledgerline.llm.languages import identify_languages
 from ledgerline.llm.letters import remainder
 from ledgerline.llm.mixing import mix_sources, training_order
@@ -196,6 +198,24 @@ def test_language_model_learns_from_every_text(spark):
     assert found[0] > found[1] + 20
 
 
+def test_word_probabilities_in_small_steps():
+    """All words that can come next share a probability of one; many words take little memory at a time."""
+    rng = np.random.default_rng(1)
+    model = LogBilinearModel(np.full(END + 1, 1 / (END + 1)))
+    for table in model.tables():
+        table += rng.normal(0, 0.3, table.shape)
+    before = np.tile(rng.integers(0, END, CONTEXT), (END + 1, 1))
+    tokens = np.concatenate([before, np.arange(END + 1)[:, None]], axis=1).ravel()
+    found = 10 ** model.log10(tokens, np.arange(CONTEXT, len(tokens), CONTEXT + 1))
+    assert abs(found.sum() - 1) < 1e-5 and found.max() > 2 * found.min()
+    tokens, at = with_starts(rng.integers(0, END, 20000), np.array([0, 20000]))
+    tracemalloc.start()
+    model.log10(tokens, at)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 << 20
+
+
 def test_short_near_copies_at_the_similarity_asked_for(spark):
     """Texts of four and five shingles that share four."""
     texts = [prose(i, 9) for i in range(40)]

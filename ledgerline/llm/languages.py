@@ -103,7 +103,7 @@ def identify_languages(
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = restored(LanguageModel, shared.value) if shared.value else None
-        for batch in slices(batches, text, 1 << 20):
+        for batch in slices(batches, text, 1 << 18):
             column = batch.column(text).fill_null("")
             lettered = pc.match_substring_regex(column, r"\p{L}").to_numpy(zero_copy_only=False)
             names, score = np.full(len(column), UNKNOWN, dtype=object), np.zeros(len(column))

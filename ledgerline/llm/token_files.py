@@ -161,7 +161,7 @@ def write_token_files(
         part = TaskContext.get().partitionId()
         files, root = pafs.FileSystem.from_uri(folder)
         name, encode, out, n_docs, n_ids = f"{part:06d}-{uuid.uuid4().hex}", None, None, 0, 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):  # fewer lookups of common words than in smaller ones
             if out is None:
                 encode = shared.value.get("encoder") or shared.value.setdefault("encoder", PieceEncoder(shared.value["json"]))
                 out = [files.open_output_stream(f"{root}/{name}.{x}") for x in ("ids", "offsets", "docs")]

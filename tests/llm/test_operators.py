@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_copies
-from ledgerline.llm import near_copies, passages
+from ledgerline.llm import near_copies, passages, words
 from ledgerline.llm.chat import format_conversations, loss_text, read_turns, training_text
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.exact_copies import group_exact_copies
@@ -216,6 +216,19 @@ def test_word_probabilities_in_small_steps():
     assert peak < 4 << 20
 
 
+def test_words_of_large_batches_take_little_memory(monkeypatch):
+    """A task finds the words of a batch slice by slice, in a few times the bytes of one slice."""
+    monkeypatch.setattr(words, "POWER", {})
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text " * 100] * 4000})
+    n_words = 0
+    tracemalloc.start()
+    for part in words.slices(iter([batch]), "text"):
+        n_words += len(words.find_words(*words.text_bytes(part.column("text")), words.SPACED)[2])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_words == 2_000_000 and peak < 32 << 20
+
+
 def test_short_near_copies_at_the_similarity_asked_for(spark):
     """Texts of four and five shingles that share four."""
     texts = [prose(i, 9) for i in range(40)]

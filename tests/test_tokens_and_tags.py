@@ -106,6 +106,26 @@ def test_prediction_scoring_counts(spark):
     assert micro["accuracy"] == pytest.approx(6 / 8)
 
 
+def test_prediction_scoring_reads_its_pairs_once(spark):
+    pairs = spark.createDataFrame([("r", "entity", [1], [1])], "run_id string, task string, gold array<int>, pred array<int>")
+    plan = tagging.span_scores(pairs, ["run_id", "task"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ExistingRDD") == 1
+
+
+def test_predictions_without_a_run_have_average_rows_only(spark):
+    pairs = spark.createDataFrame(
+        [(None, "entity", [1, 0], [1, 3]), ("r", "entity", [1, 0], [1, 3]), ("empty", "entity", [], []), ("null", "entity", None, None)],
+        "run_id string, task string, gold array<int>, pred array<int>",
+    )
+    rows = tagging.span_scores(pairs, ["run_id", "task"]).collect()
+    averages = ["macro avg", "micro avg", "weighted avg"]
+    assert sorted(r["label"] for r in rows if r["run_id"] == "r") == ["ORG", "PER", *averages]
+    for run in (None, "empty", "null"):
+        assert sorted(r["label"] for r in rows if r["run_id"] == run) == averages
+    assert {r["accuracy"] for r in rows if r["run_id"] in (None, "r")} == {0.5}
+    assert {r["accuracy"] for r in rows if r["run_id"] in ("empty", "null")} == {None}
+
+
 def test_wide_rows_are_written_by_tasks_of_bounded_size(spark):
     rows = spark.range(5000, numPartitions=1).withColumnRenamed("id", "sent_id")
     sizes = [r["n"] for r in in_small_tasks(rows, "sent_id", most=100).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]

Word lookup: keep the places of words in the task of their rows

Symptom: recurrent_tagger_inputs wrote and read 304 MB of shuffle for 0.02 GB of input, at 2423 CPU seconds per GB.
Evidence: Stage metrics showed every word of every sentence as a shuffled row of its own (117 MB), its id shuffled back to the sentence (73 MB), and the sentences shuffled with their words once more (83 MB).
Fix: encode_words deals rows out once, by task numbers that grow with the number of rows, and joins and groups by these numbers where the rows are; only the distinct words of each task travel to the vocabulary and back, by a join that needs no broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1051 -> 956 s, shuffle 4.13 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 474 -> 245 MB; at 6 GB of input CPU 4855 -> 4606 s, shuffle 25.52 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 7.55 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 373 -> 570 MB; with hot keys, at 1 GB of input CPU 1111 -> 1078 s, shuffle 4.13 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 474 -> 245 MB.

@@ -1,8 +1,8 @@
 """Word vocabularies, token ids and embedding tables.
 
 Words are looked up by a join, so a vocabulary can have any size.  Only the distinct
-words of each bucket of rows take part in it: a word in every sentence reaches the
-vocabulary once per bucket, and its places are spread over the buckets on the way back.
+words of each task's rows take part in it: a word in every sentence reaches the
+vocabulary once per task, and its id comes back to the task once for all its places.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import ASCII_PUNCT
-from ledgerline.sources.writers import write_and_reload
+from ledgerline.sources.writers import in_small_tasks, small_tasks, write_and_reload
 
 PAD_ID, UNK_ID = 0, 1
 
+# rows that a task takes apart into their words at a time
+TASK_ROWS = 10_000
+
 
 def simple_words(sentence: Column) -> Column:
     """Lower-cased, ASCII punctuation but apostrophes, tab and LF deleted, split at spaces, empty pieces dropped."""
@@ -35,20 +38,25 @@ def fit_vocabulary(sentences: DataFrame, key: str, text: str, max_id: int = 1999
     return top.select("token", (F.row_number().over(w) + UNK_ID).cast("int").alias("token_id"), "count")
 
 
-def encode_words(rows: DataFrame, key: str, words: str, vocabulary: DataFrame, unknown: int = UNK_ID, buckets: int = 64) -> DataFrame:
+def encode_words(rows: DataFrame, key: str, words: str, vocabulary: DataFrame, unknown: int = UNK_ID, n_rows: int | None = None) -> DataFrame:
     """Add ``ids``, the vocabulary's ``token_id`` of each of the array's words in their order.
 
     Nulls and words that the vocabulary lacks get ``unknown``.  Of a token listed
-    twice the first id counts.  ``key`` is unique.
+    twice the first id counts.  ``key`` is unique.  The result comes in small tasks
+    by ``key``; pass ``n_rows``, the number of rows, if it is known.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")
-    places = rows.select(key, bucket, F.posexplode(words).alias("_place", "_word"))
+    n_rows = rows.count() if n_rows is None else n_rows
+    numbered = rows.withColumn("_task", F.pmod(F.xxhash64(key), F.lit(small_tasks(rows, n_rows, TASK_ROWS))).cast("int"))
+    dealt = in_small_tasks(numbered, "_task", n_rows, TASK_ROWS, numbered=True)
     listed = vocabulary.select(F.col("token").alias("_word"), "token_id")
-    known = places.select("_bucket", "_word").distinct().join(listed, "_word").groupBy("_bucket", "_word").agg(F.min("token_id").alias("_id"))
-    found = places.join(known, ["_bucket", "_word"], "left").groupBy(key).agg(
+    known = numbered.select("_task", F.explode(words).alias("_word")).distinct().join(listed, "_word")
+    known = in_small_tasks(known, "_task", n_rows, TASK_ROWS, numbered=True).groupBy("_task", "_word").agg(F.min("token_id").alias("_id"))
+    # rows are taken apart and put together again within their task
+    places = dealt.select("_task", key, F.posexplode(words).alias("_place", "_word"))
+    found = places.join(known, ["_task", "_word"], "left").groupBy("_task", key).agg(
         F.array_sort(F.collect_list(F.struct("_place", F.coalesce("_id", F.lit(unknown)).cast("int").alias("id")))).alias("_found"))
     ids = F.coalesce(F.transform("_found", lambda f: f["id"]), F.array().cast("array<int>"))
-    return rows.join(found, key, "left").select(*rows.columns, ids.alias("ids"))
+    return dealt.join(found, ["_task", key], "left").select(*rows.columns, ids.alias("ids"))
 
 
 def word_list(words: DataFrame, first_id: int = 0) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import work_dir
 
@@ -46,13 +47,21 @@ def write_and_reload(df: DataFrame, name: str, by: Sequence[str] = (), path: str
     return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-def in_small_tasks(rows: DataFrame, key: str, n_rows: int | None = None, most: int = 20_000) -> DataFrame:
+def small_tasks(rows: DataFrame, n_rows: int, most: int = 20_000) -> int:
+    """How many tasks get about ``most`` of ``n_rows`` rows each."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // most + 1)
+
+
+def in_small_tasks(rows: DataFrame, key: str, n_rows: int | None = None, most: int = 20_000, numbered: bool = False) -> DataFrame:
     """Deal ``rows``, ``n_rows`` if known, out by ``key`` so that a task gets about ``most`` of them, however many there are.
 
     For rows that become much wider before they are written into folders by a
-    column's values: a task sorts all of its rows for that.
+    column's values: a task sorts all of its rows for that.  If ``numbered``, ``key``
+    is the number of a row's task, below ``small_tasks``.  Tables dealt out by such
+    numbers are then joined and grouped by them and other columns where they are.
     """
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, (rows.count() if n_rows is None else n_rows) // most + 1), key)
+    n = small_tasks(rows, rows.count() if n_rows is None else n_rows, most)
+    return rows.repartitionById(n, F.col(key)) if numbered else rows.repartition(n, key)
 
 
 def _versions(spark: SparkSession, table: str) -> dict[int, bool]:

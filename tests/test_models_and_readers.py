@@ -62,6 +62,21 @@ def test_words_are_encoded_in_their_order(spark):
     assert got == {1: [1 << 20, 7, 1 << 20, 1, 1], 2: [], 3: [7] * 500}
 
 
+def test_odd_rows_are_encoded_by_their_key(spark):
+    """Rows without a key get no ids, and rows that share a key get those of all its words by place."""
+    rows = spark.createDataFrame([(None, ["a"]), (1, ["a", "b"]), (1, ["b"]), (2, None)], "id int, words array<string>")
+    listed = spark.createDataFrame([("a", 7), ("b", 8)], "token string, token_id int")
+    got = sorted((r.id or 0, r.words or [], r.ids) for r in encode_words(rows, "id", "words", listed).collect())
+    assert got == [(0, ["a"], []), (1, ["a", "b"], [7, 8, 8]), (1, ["b"], [7, 8, 8]), (2, [], [])]
+
+
+def test_word_ids_return_to_their_rows_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(1, ["a", "b"])], "id int, words array<string>")
+    listed = spark.createDataFrame([("a", 7)], "token string, token_id int")
+    plan = encode_words(rows, "id", "words", listed)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" not in plan
+
+
 def test_a_million_words_are_numbered_and_joined(spark):
     listed = word_list(spark.range(1_000_000).select(F.format_string("w%07d", "id").alias("token")))
     rows = spark.createDataFrame([(1, ["w0999999", "w0000000", "w0123456", "none"])], "id int, words array<string>")

@@ -8,6 +8,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerline.functions.numbers import cell_value, literal_value
 from ledgerline.operators import arithmetic as A
+from ledgerline.plans import arithmetic
+from ledgerline.sources.writers import write_and_reload
 
 # a made-up report table with the cell forms the parser must handle
 TABLE = [
@@ -158,3 +160,26 @@ def test_equivalent_predictions_have_equal_answers(spark, mid_dir):
             assert r["pred_answer"] == r["answer"]
         else:
             assert float(r["pred_answer"]) == pytest.approx(float(r["answer"]), abs=2e-5, rel=1e-6)
+
+
+def test_error_set_is_picked_from_stored_results(spark, small_dir, tmp_path, monkeypatch):
+    """The last two predictions are made up: one lacks its run, report and program, one is there twice."""
+    load, written = arithmetic.load, {}
+    odd = "pred_id long, report_id string, run_id string, pred_prog array<string>, ref_prog array<string>, log_prob double"
+    extra = spark.createDataFrame([(-1, None, None, None, None, None)] + 2 * [(-2, "none", "r", ["add(", "1", "2", ")", "EOF"], [], 0.5)], odd)
+
+    def with_odd_rows(session, tables_dir, name):
+        rows = load(session, tables_dir, name)
+        return rows.limit(20).unionByName(extra) if name == "program_predictions" else rows
+
+    def noted(df, name, **options):
+        written[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write_and_reload(df, name, **options)
+
+    monkeypatch.setattr(arithmetic, "load", with_odd_rows)
+    monkeypatch.setattr(arithmetic, "write_and_reload", noted)
+    got = {r.pred_id: r for r in arithmetic.qa_error_set(spark, small_dir, path=str(tmp_path / "errors")).filter("pred_id < 0").collect()}
+    assert sorted(got) == [-2, -1]
+    assert got[-1][1:] == (None, None, None, None, None, None, None, False)
+    assert got[-2][1:] == ("none", "r", None, None, "add( 1 2 ) EOF", None, "3.0", True)
+    assert "Join" not in written["qa_error_set"]
